@@ -1,0 +1,168 @@
+"""Plain SQL statements of what the jobs compute, for cross-checking.
+
+Each constant is one self-contained statement over the views ``game_feed``,
+``leagues`` and ``teams``, written for DuckDB. They state the results
+row by row, with plain windows and joins, and are used by the test-suite to
+check the Spark jobs on real inputs. They are not used by the jobs.
+"""
+
+# Feed rows with trimmed names and the first rule each breaks (NULL if valid),
+# then the current games: the highest valid version of every game.
+CURRENT_GAMES_CTES = """
+known_leagues AS (SELECT DISTINCT league FROM leagues WHERE league IS NOT NULL),
+known_teams AS (SELECT DISTINCT team FROM teams WHERE team IS NOT NULL),
+classified AS (
+  SELECT f.game_id, f.version, f.updated_at, f.status, f.league, f.season, f.matchday, f.date,
+         trim(f.home_team) AS home_team, trim(f.away_team) AS away_team,
+         f.home_score, f.away_score, f.overtime, f.periodscore, f.spectators, f.note,
+         CASE
+           WHEN f.status IS NULL OR f.status NOT IN ('scheduled', 'postponed', 'final') THEN 'status'
+           WHEN f.league IS NULL OR f.league NOT IN (SELECT league FROM known_leagues) THEN 'league'
+           WHEN f.home_team IS NULL OR f.away_team IS NULL
+                OR trim(f.home_team) NOT IN (SELECT team FROM known_teams)
+                OR trim(f.away_team) NOT IN (SELECT team FROM known_teams) THEN 'team'
+           WHEN trim(f.home_team) = trim(f.away_team) THEN 'same_team'
+           WHEN f.matchday IS NULL OR f.matchday < 1 THEN 'matchday'
+           WHEN f.status = 'final' AND (f.home_score IS NULL OR f.away_score IS NULL OR f.overtime IS NULL
+                OR f.home_score < 0 OR f.away_score < 0
+                OR (f.overtime AND abs(f.home_score - f.away_score) <> 1)) THEN 'score'
+           WHEN f.status <> 'final' AND (f.home_score IS NOT NULL OR f.away_score IS NOT NULL
+                OR f.overtime IS NOT NULL) THEN 'score'
+         END AS reason
+  FROM game_feed f
+),
+current_games AS (
+  SELECT game_id, version, updated_at, status, league, season, matchday, date, home_team, away_team,
+         home_score, away_score, overtime, periodscore, spectators, note
+  FROM (
+    SELECT *, row_number() OVER (PARTITION BY game_id ORDER BY version DESC) AS rn
+    FROM classified WHERE reason IS NULL
+  ) WHERE rn = 1
+)"""
+
+# Two rows per current game, outcomes, running totals, positions and pregame split.
+TEAM_GAMES_CTES = CURRENT_GAMES_CTES + """,
+sides AS (
+  SELECT league, season, matchday, date, game_id AS game_key,
+         CASE WHEN status = 'final' THEN game_id END AS game_id,
+         home_team AS team, away_team AS opponent, 'home' AS h_a,
+         home_team || ' - ' || away_team AS game,
+         CASE WHEN status = 'final' THEN home_score || '-' || away_score END AS score,
+         periodscore, home_score AS score_team, away_score AS score_opponent,
+         home_score + away_score AS goals_game, spectators, overtime
+  FROM current_games
+  UNION ALL
+  SELECT league, season, matchday, date, game_id,
+         CASE WHEN status = 'final' THEN game_id END,
+         away_team, home_team, 'away',
+         home_team || ' - ' || away_team,
+         CASE WHEN status = 'final' THEN home_score || '-' || away_score END,
+         periodscore, away_score, home_score,
+         home_score + away_score, spectators, overtime
+  FROM current_games
+),
+details AS (
+  SELECT *,
+         CASE WHEN game_id IS NULL THEN NULL
+              WHEN score_team = score_opponent THEN 'draw'
+              WHEN score_team > score_opponent AND overtime THEN 'ot win'
+              WHEN score_team > score_opponent THEN 'win'
+              WHEN overtime THEN 'ot loss'
+              ELSE 'lost' END AS result_details
+  FROM sides
+),
+outcomes AS (
+  SELECT *,
+         CASE WHEN result_details IN ('win', 'lost') THEN result_details
+              WHEN result_details IS NOT NULL THEN 'draw' END AS result,
+         CAST(CASE WHEN game_id IS NOT NULL THEN (result_details = 'win')::INT END AS INT) AS win,
+         CAST(CASE WHEN game_id IS NOT NULL THEN (result_details = 'lost')::INT END AS INT) AS lost,
+         CAST(CASE WHEN game_id IS NOT NULL THEN (result_details = 'draw')::INT END AS INT) AS draw,
+         CAST(CASE WHEN game_id IS NOT NULL THEN (result_details = 'ot win')::INT END AS INT) AS ot_win,
+         CAST(CASE WHEN game_id IS NOT NULL THEN (result_details = 'ot loss')::INT END AS INT) AS ot_lost,
+         CAST(CASE result_details WHEN 'win' THEN 3 WHEN 'ot win' THEN 2 WHEN 'ot loss' THEN 1
+                                  WHEN 'draw' THEN 1 WHEN 'lost' THEN 0 END AS INT) AS points
+  FROM details
+),
+played_form AS (
+  SELECT game_key, h_a,
+         concat_ws(',',
+           lag(result_details, 4) OVER w, lag(result_details, 3) OVER w, lag(result_details, 2) OVER w,
+           lag(result_details, 1) OVER w, result_details) AS last_5_games
+  FROM outcomes WHERE game_id IS NOT NULL
+  WINDOW w AS (PARTITION BY league, season, team ORDER BY date, matchday, game_key)
+),
+cumulative AS (
+  SELECT o.*,
+         CAST(sum(coalesce(o.points, 0)) OVER w AS BIGINT) AS points_cum,
+         CAST(sum(coalesce(o.score_team - o.score_opponent, 0)) OVER w AS BIGINT) AS goal_diff_cum,
+         p.last_5_games
+  FROM outcomes o LEFT JOIN played_form p ON o.game_key = p.game_key AND o.h_a = p.h_a
+  WINDOW w AS (PARTITION BY o.league, o.season, o.team ORDER BY o.matchday
+               RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+),
+positioned AS (
+  SELECT *,
+         CAST(row_number() OVER (PARTITION BY league, season, matchday
+              ORDER BY points_cum DESC, goal_diff_cum DESC, team, game_key, h_a) AS INT) AS table_position
+  FROM cumulative
+),
+position_lookup AS (
+  SELECT league, season, matchday, team, min(table_position) AS table_position, count(*) AS n
+  FROM positioned GROUP BY ALL
+),
+team_games AS (
+  SELECT p.league, p.season, p.matchday, p.date, p.game_key, p.game_id, p.team, p.opponent, p.h_a,
+         p.game, p.score, p.periodscore, p.score_team, p.score_opponent, p.goals_game, p.spectators,
+         p.result, p.result_details, p.win, p.lost, p.draw, p.ot_win, p.ot_lost, p.points,
+         p.points_cum, p.goal_diff_cum, p.last_5_games, p.table_position,
+         CAST(CASE WHEN p.game_id IS NOT NULL AND p.matchday > 1 AND mine.n = 1 AND theirs.n = 1
+                    AND mine.table_position < theirs.table_position THEN p.points END AS INT)
+           AS points_ahead_pregame,
+         CAST(CASE WHEN p.game_id IS NOT NULL AND p.matchday > 1 AND mine.n = 1 AND theirs.n = 1
+                    AND mine.table_position > theirs.table_position THEN p.points END AS INT)
+           AS points_behind_pregame
+  FROM positioned p
+  LEFT JOIN position_lookup mine
+    ON mine.league = p.league AND mine.season = p.season AND mine.matchday = p.matchday - 1
+       AND mine.team = p.team
+  LEFT JOIN position_lookup theirs
+    ON theirs.league = p.league AND theirs.season = p.season AND theirs.matchday = p.matchday - 1
+       AND theirs.team = p.opponent
+)"""
+
+FEED_VALIDATION_SQL = "WITH " + CURRENT_GAMES_CTES + """
+SELECT DISTINCT game_id, version, status, league, reason
+FROM classified WHERE reason IS NOT NULL
+"""
+
+INGEST_GAME_FEED_SQL = "WITH " + CURRENT_GAMES_CTES + """
+SELECT * FROM current_games
+"""
+
+TEAM_GAME_ROWS_SQL = "WITH " + TEAM_GAMES_CTES + """
+SELECT league, season, matchday, date, game_key, game_id, team, opponent, h_a, game, score,
+       periodscore, score_team, score_opponent, goals_game, spectators
+FROM sides
+"""
+
+SCORE_OUTCOMES_SQL = "WITH " + TEAM_GAMES_CTES + """
+SELECT game_key, h_a, result, result_details, win, lost, draw, ot_win, ot_lost, points
+FROM outcomes
+"""
+
+CUMULATIVE_POINTS_SQL = "WITH " + TEAM_GAMES_CTES + """
+SELECT game_key, h_a, points_cum, goal_diff_cum, last_5_games FROM cumulative
+"""
+
+MATCHDAY_POSITIONS_SQL = "WITH " + TEAM_GAMES_CTES + """
+SELECT game_key, h_a, league, season, matchday, team, table_position FROM positioned
+"""
+
+PREGAME_POINTS_SQL = "WITH " + TEAM_GAMES_CTES + """
+SELECT game_key, h_a, points_ahead_pregame, points_behind_pregame FROM team_games
+"""
+
+BUILD_TEAM_GAMES_SQL = "WITH " + TEAM_GAMES_CTES + """
+SELECT * FROM team_games
+"""
