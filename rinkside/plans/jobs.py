@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from rinkside.operators import feed as feed_ops
+from rinkside.operators import season as season_ops
+from rinkside.operators import standings as standings_ops
 from rinkside.operators import team_games as tg_ops
 from rinkside.sources.feed import FeedTables, load_feed_tables
 
@@ -70,3 +72,42 @@ def pregame_points_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return team_games(spark, data_dir).select(
         *tg_ops.ROW_KEY, "points_ahead_pregame", "points_behind_pregame"
     )
+
+
+def team_season_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Season metrics per league, season and team, computed from the feed."""
+    t = _inputs(spark, data_dir)
+    tg = tg_ops.team_games(feed_ops.current_games(t.game_feed, t.leagues, t.teams))
+    return season_ops.team_season_metrics(tg, t.leagues)
+
+
+def standings_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The league table of every league-season."""
+    return standings_ops.standings(team_games(spark, data_dir))
+
+
+def standings_views_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Standings under all nine venue and last-N views."""
+    return standings_ops.standings_views(team_games(spark, data_dir))
+
+
+def standings_pages_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Standings re-sorted by mean points and paged by twelve."""
+    return standings_ops.standings_pages(standings_ops.standings(team_games(spark, data_dir)))
+
+
+def standings_by_matchday_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The table as it stood after every matchday."""
+    return standings_ops.standings_by_matchday(team_games(spark, data_dir))
+
+
+def head_to_head_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Head-to-head record of every team against every opponent."""
+    return season_ops.head_to_head(team_games(spark, data_dir))
+
+
+def team_current_metrics_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current-season position and previous and next game of every team."""
+    t = _inputs(spark, data_dir)
+    tg = tg_ops.team_games(feed_ops.current_games(t.game_feed, t.leagues, t.teams))
+    return season_ops.team_current_metrics(tg, season_ops.team_season_metrics(tg, t.leagues))

@@ -166,3 +166,186 @@ SELECT game_key, h_a, points_ahead_pregame, points_behind_pregame FROM team_game
 BUILD_TEAM_GAMES_SQL = "WITH " + TEAM_GAMES_CTES + """
 SELECT * FROM team_games
 """
+
+
+def _table_sql(source: str, keys: str) -> str:
+    """Standings columns of the played rows in ``source`` grouped by ``keys``.
+
+    ``source`` must carry ``rk``: 1 for a team's latest row within ``keys``.
+    """
+    return f"""
+  SELECT {keys}, team,
+         count(*)::BIGINT AS games, sum(points)::BIGINT AS points, sum(win)::BIGINT AS win,
+         sum(ot_win)::BIGINT AS ot_win, sum(ot_lost)::BIGINT AS ot_loss, sum(lost)::BIGINT AS lost,
+         sum(draw)::BIGINT AS draw, sum(score_team)::BIGINT AS scored,
+         sum(score_opponent)::BIGINT AS conceded,
+         (sum(score_team) - sum(score_opponent))::BIGINT AS goal_difference,
+         sum(score_team) || '-' || sum(score_opponent) || ' (' || (sum(score_team) - sum(score_opponent)) || ')'
+           AS goal_difference_txt,
+         coalesce(round_even(avg(points) * 100, 0) / 100, 0) AS avg_points,
+         coalesce(round_even(avg(points_ahead_pregame) * 100, 0) / 100, 0) AS avg_points_pregame_ahead,
+         coalesce(round_even(avg(points_behind_pregame) * 100, 0) / 100, 0) AS avg_points_pregame_behind,
+         coalesce(round_even(avg(score_team) * 100, 0) / 100, 0) AS avg_scored,
+         coalesce(round_even(avg(score_opponent) * 100, 0) / 100, 0) AS avg_conceded,
+         coalesce(round_even(avg(goals_game) * 100, 0) / 100, 0) AS avg_goals_game,
+         string_agg(CASE result_details WHEN 'win' THEN 'W' WHEN 'lost' THEN 'L' ELSE 'T' END, ' '
+                    ORDER BY date, matchday, game_key) FILTER (WHERE rk <= 5) AS form
+  FROM {source} GROUP BY {keys}, team"""
+
+
+def _ranked_table_sql(table: str, keys: str) -> str:
+    return f"""
+  SELECT *, CAST(row_number() OVER (PARTITION BY {keys}
+                 ORDER BY points DESC, goal_difference DESC, team) AS INT) AS table_position
+  FROM {table}"""
+
+
+_ZONE = """CASE WHEN table_position BETWEEN 1 AND 6 THEN 'playoff'
+            WHEN table_position BETWEEN 7 AND 10 THEN 'play_in'
+            WHEN table_position BETWEEN 11 AND 12 THEN 'safe'
+            WHEN table_position BETWEEN 13 AND 14 THEN 'relegation' END"""
+
+_STANDINGS_SELECT = """league, season, team, table_position, games, points, win, ot_win, ot_loss, lost,
+       draw, scored, conceded, goal_difference, goal_difference_txt, avg_points,
+       avg_points_pregame_ahead, avg_points_pregame_behind, avg_scored, avg_conceded,
+       avg_goals_game, form, """ + _ZONE + " AS zone"
+
+# The league table of every league-season.
+STANDINGS_CTES = TEAM_GAMES_CTES + """,
+played AS (SELECT * FROM team_games WHERE game_id IS NOT NULL),
+recent AS (
+  SELECT *, row_number() OVER (PARTITION BY league, season, team
+                               ORDER BY date DESC, matchday DESC, game_key DESC) AS rk
+  FROM played
+),
+standings_totals AS (""" + _table_sql("recent", "league, season") + """),
+standings_ranked AS (""" + _ranked_table_sql("standings_totals", "league, season") + """),
+standings AS (SELECT """ + _STANDINGS_SELECT + """ FROM standings_ranked)"""
+
+STANDINGS_SQL = "WITH " + STANDINGS_CTES + """
+SELECT * FROM standings
+"""
+
+STANDINGS_VIEWS_SQL = "WITH " + STANDINGS_CTES + """,
+venue_rows AS (SELECT *, 'total' AS venue FROM played UNION ALL SELECT *, h_a AS venue FROM played),
+venue_ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY venue, league, season, team
+                               ORDER BY date DESC, matchday DESC, game_key DESC) AS rk
+  FROM venue_rows
+),
+kept AS (
+  SELECT r.*, n.last_n FROM venue_ranked r, (VALUES (0), (5), (10)) AS n(last_n)
+  WHERE n.last_n = 0 OR r.rk <= n.last_n
+),
+view_totals AS (""" + _table_sql("kept", "venue, last_n, league, season") + """),
+view_ranked AS (""" + _ranked_table_sql("view_totals", "venue, last_n, league, season") + """)
+SELECT venue, CAST(last_n AS INT) AS last_n, """ + _STANDINGS_SELECT + """ FROM view_ranked
+"""
+
+STANDINGS_PAGES_SQL = "WITH " + STANDINGS_CTES + """,
+paged AS (
+  SELECT *, CAST(row_number() OVER (PARTITION BY league, season ORDER BY avg_points DESC, team) AS INT)
+              AS sort_rank
+  FROM standings
+)
+SELECT league, season, team, avg_points, table_position, sort_rank,
+       CAST((sort_rank - 1) // 12 + 1 AS INT) AS page, CAST((sort_rank - 1) % 12 + 1 AS INT) AS row_in_page
+FROM paged
+"""
+
+STANDINGS_BY_MATCHDAY_SQL = "WITH " + STANDINGS_CTES + """,
+rounds AS (SELECT DISTINCT league, season, matchday AS d FROM team_games),
+upto AS (
+  SELECT r.d, p.league, p.season, p.team, count(*)::BIGINT AS games, sum(p.points)::BIGINT AS points,
+         sum(p.win)::BIGINT AS win, sum(p.ot_win)::BIGINT AS ot_win, sum(p.ot_lost)::BIGINT AS ot_loss,
+         sum(p.lost)::BIGINT AS lost, sum(p.draw)::BIGINT AS draw, sum(p.score_team)::BIGINT AS scored,
+         sum(p.score_opponent)::BIGINT AS conceded,
+         (sum(p.score_team) - sum(p.score_opponent))::BIGINT AS goal_difference
+  FROM rounds r JOIN played p ON p.league = r.league AND p.season = r.season AND p.matchday <= r.d
+  GROUP BY r.d, p.league, p.season, p.team
+)
+SELECT d AS matchday, league, season, team,
+       CAST(row_number() OVER (PARTITION BY league, season, d
+            ORDER BY points DESC, goal_difference DESC, team) AS INT) AS table_position,
+       games, points, win, ot_win, ot_loss, lost, draw, scored, conceded, goal_difference
+FROM upto
+"""
+
+# Season metrics, head-to-head and current metrics.
+SEASON_CTES = TEAM_GAMES_CTES + """,
+season_totals AS (
+  SELECT league, season, team,
+         coalesce(sum(points) FILTER (WHERE game_id IS NOT NULL), 0)::BIGINT AS points,
+         coalesce(sum(score_team - score_opponent) FILTER (WHERE game_id IS NOT NULL), 0) AS gd,
+         count(*) FILTER (WHERE game_id IS NOT NULL) AS nbr_played,
+         count(*) FILTER (WHERE game_id IS NOT NULL AND result = 'win') AS nbr_win,
+         count(*) FILTER (WHERE game_id IS NOT NULL AND result = 'draw') AS nbr_draw,
+         count(*) FILTER (WHERE game_id IS NOT NULL AND result = 'lost') AS nbr_lost,
+         avg(points) FILTER (WHERE game_id IS NOT NULL) AS avg_points,
+         avg(points) FILTER (WHERE game_id IS NOT NULL AND h_a = 'home') AS avg_points_home,
+         avg(points) FILTER (WHERE game_id IS NOT NULL AND h_a = 'away') AS avg_points_away,
+         avg(score_team) FILTER (WHERE game_id IS NOT NULL) AS avg_scored,
+         avg(score_opponent) FILTER (WHERE game_id IS NOT NULL) AS avg_conceded,
+         avg(spectators) FILTER (WHERE game_id IS NOT NULL AND h_a = 'home') AS avg_spectators,
+         avg(spectators) FILTER (WHERE game_id IS NOT NULL AND h_a = 'away') AS avg_spectators_away
+  FROM team_games GROUP BY ALL
+),
+team_season_metrics AS (
+  SELECT s.league, l.league_short, s.season, s.team,
+         s.season = (SELECT max(season) FROM team_games) AS is_current_season,
+         CAST(CASE WHEN s.nbr_played > 0 THEN row_number() OVER (
+                PARTITION BY s.league, s.season, s.nbr_played > 0
+                ORDER BY s.points DESC, s.gd DESC, s.team) END AS INT) AS table_position,
+         s.points, s.nbr_played, s.nbr_win, s.nbr_draw, s.nbr_lost, s.avg_points, s.avg_points_home,
+         s.avg_points_away, s.avg_scored, s.avg_conceded, s.avg_spectators, s.avg_spectators_away
+  FROM season_totals s LEFT JOIN (SELECT DISTINCT league, league_short FROM leagues) l USING (league)
+),
+team_headtohead AS (
+  SELECT team, opponent, count(*)::BIGINT AS games, avg(points) AS avg_points
+  FROM team_games WHERE game_id IS NOT NULL AND league <> 'preseason'
+  GROUP BY team, opponent
+),
+current_rows AS (
+  SELECT * FROM team_games
+  WHERE league <> 'preseason' AND season = (SELECT max(season) FROM team_games)
+),
+home_league AS (
+  SELECT team, league FROM (
+    SELECT team, league, row_number() OVER (PARTITION BY team ORDER BY count(*) DESC, league) AS rn
+    FROM current_rows GROUP BY team, league
+  ) WHERE rn = 1
+),
+previous_game AS (
+  SELECT team, game, date, result_details, score FROM (
+    SELECT *, row_number() OVER (PARTITION BY team ORDER BY date DESC, matchday DESC, game_key DESC) AS rn
+    FROM current_rows WHERE game_id IS NOT NULL
+  ) WHERE rn = 1
+),
+next_game AS (
+  SELECT team, game, date FROM (
+    SELECT *, row_number() OVER (PARTITION BY team ORDER BY date, matchday, game_key) AS rn
+    FROM current_rows WHERE game_id IS NULL
+  ) WHERE rn = 1
+),
+team_current_metrics AS (
+  SELECT h.team, h.league, m.table_position, m.points,
+         p.game AS game_previous, p.date AS date_previous, p.result_details AS result_previous,
+         p.score AS score_previous, n.game AS game_next, n.date AS date_next
+  FROM home_league h
+  LEFT JOIN team_season_metrics m
+    ON m.team = h.team AND m.league = h.league AND m.season = (SELECT max(season) FROM team_games)
+  LEFT JOIN previous_game p ON p.team = h.team
+  LEFT JOIN next_game n ON n.team = h.team
+)"""
+
+BUILD_TEAM_SEASON_METRICS_SQL = "WITH " + SEASON_CTES + """
+SELECT * FROM team_season_metrics
+"""
+
+BUILD_HEAD_TO_HEAD_SQL = "WITH " + SEASON_CTES + """
+SELECT * FROM team_headtohead
+"""
+
+BUILD_TEAM_CURRENT_METRICS_SQL = "WITH " + SEASON_CTES + """
+SELECT * FROM team_current_metrics
+"""
