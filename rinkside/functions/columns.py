@@ -116,6 +116,6 @@ def format_metric(value: Column, metric: Column | str) -> Column:
     """
     metric = F.lit(metric) if isinstance(metric, str) else metric
     spectators = F.format_number(value.cast("long"), 0)
-    rate = F.format_number(value, "0.0")
+    rate = F.call_function("format_number", value, F.lit("0.0"))
     text = F.when(metric.isin(*SPECTATOR_METRICS), spectators).otherwise(rate)
     return F.coalesce(text, F.lit(""))

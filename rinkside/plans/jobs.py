@@ -12,9 +12,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rinkside.operators import comparison as comparison_ops
+from rinkside.operators import distribution as dist_ops
 from rinkside.operators import feed as feed_ops
+from rinkside.operators import schedule as schedule_ops
+from rinkside.operators import teams as teams_ops
 from rinkside.operators import season as season_ops
 from rinkside.operators import standings as standings_ops
+from rinkside.operators import badges as badge_ops
 from rinkside.operators import team_games as tg_ops
 from rinkside.sources.feed import FeedTables, load_feed_tables
 
@@ -111,3 +116,122 @@ def team_current_metrics_job(spark: SparkSession, data_dir: str) -> DataFrame:
     t = _inputs(spark, data_dir)
     tg = tg_ops.team_games(feed_ops.current_games(t.game_feed, t.leagues, t.teams))
     return season_ops.team_current_metrics(tg, season_ops.team_season_metrics(tg, t.leagues))
+
+
+def _season_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """Team games and the three season tables, as one lazy lineage."""
+    t = _inputs(spark, data_dir)
+    tg = tg_ops.team_games(feed_ops.current_games(t.game_feed, t.leagues, t.teams))
+    tsm = season_ops.team_season_metrics(tg, t.leagues)
+    return {
+        "team_games": tg,
+        "team_season_metrics": tsm,
+        "team_headtohead": season_ops.head_to_head(tg),
+        "team_current_metrics": season_ops.team_current_metrics(tg, tsm),
+    }
+
+
+def result_badges_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Badge letters and classes of every team-game row."""
+    return badge_ops.result_badges(team_games(spark, data_dir))
+
+
+def game_results_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Played games, newest first, per league-season."""
+    return schedule_ops.game_results(team_games(spark, data_dir))
+
+
+def matchday_progress_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Positions and points pace through the completed rounds."""
+    return schedule_ops.matchday_progress(team_games(spark, data_dir))
+
+
+def latest_position_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each team's position at its last completed matchday."""
+    return schedule_ops.latest_position(schedule_ops.matchday_progress(team_games(spark, data_dir)))
+
+
+def series_extent_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Axis extents of the progress chart per league-season."""
+    return schedule_ops.series_extent(schedule_ops.matchday_progress(team_games(spark, data_dir)))
+
+
+def point_distribution_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spread and cut-off lines of accumulated points per matchday snapshot."""
+    return dist_ops.point_distribution(dist_ops.point_snapshots(team_games(spark, data_dir)))
+
+
+def point_boxplot_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Box-plot figures of accumulated points per matchday snapshot."""
+    return dist_ops.point_boxplot(dist_ops.point_snapshots(team_games(spark, data_dir)))
+
+
+def approx_point_quantiles_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sketch-based quartiles of accumulated points per matchday snapshot."""
+    return dist_ops.approx_point_quantiles(dist_ops.point_snapshots(team_games(spark, data_dir)))
+
+
+def schedule_conflicts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Teams scheduled twice in one matchday."""
+    return schedule_ops.schedule_conflicts(current_games(spark, data_dir))
+
+
+def parameter_values_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Legal report parameters: leagues, seasons, matchdays and teams."""
+    return schedule_ops.parameter_values(current_games(spark, data_dir))
+
+
+def league_season_overview_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Summary of every league-season."""
+    return schedule_ops.league_season_overview(current_games(spark, data_dir))
+
+
+def score_corrections_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Games whose final score was corrected."""
+    t = _inputs(spark, data_dir)
+    return schedule_ops.score_corrections(feed_ops.valid_deliveries(t.game_feed, t.leagues, t.teams))
+
+
+def overdue_games_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unplayed games hiding later rounds from the progress view."""
+    return schedule_ops.overdue_games(current_games(spark, data_dir))
+
+
+def current_season_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current-season line of every team page."""
+    return teams_ops.current_season_summary(team_season_metrics(spark, data_dir))
+
+
+def team_season_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Season-by-season league and position of every team."""
+    return teams_ops.team_season_history(team_season_metrics(spark, data_dir))
+
+
+def team_result_grid_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Result grid rows of every team."""
+    return teams_ops.team_result_grid(team_games(spark, data_dir))
+
+
+def top_opponents_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Best opponents of every team by mean points."""
+    return teams_ops.top_opponents(head_to_head_job(spark, data_dir))
+
+
+def team_status_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Status panel of every team."""
+    return teams_ops.team_status(team_current_metrics_job(spark, data_dir))
+
+
+def team_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One headline row per team gathered from the six team-page sections."""
+    tables = _season_tables(spark, data_dir)
+    sections = teams_ops.team_profile(
+        tables["team_games"], tables["team_season_metrics"], tables["team_headtohead"],
+        tables["team_current_metrics"],
+    )
+    return teams_ops.team_profile_overview(sections)
+
+
+def team_comparison_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Team-by-season comparison of seven metrics with heat bins."""
+    return comparison_ops.team_comparison(team_season_metrics(spark, data_dir))

@@ -349,3 +349,306 @@ SELECT * FROM team_headtohead
 BUILD_TEAM_CURRENT_METRICS_SQL = "WITH " + SEASON_CTES + """
 SELECT * FROM team_current_metrics
 """
+
+RESULT_BADGES_SQL = "WITH " + TEAM_GAMES_CTES + """
+SELECT game_key, h_a,
+  coalesce(array_to_string(list_transform(string_split(last_5_games, ','), lambda x: CASE x
+    WHEN 'win' THEN 'W' WHEN 'lost' THEN 'L' WHEN 'draw' THEN 'T' WHEN 'ot win' THEN 'T'
+    WHEN 'ot loss' THEN 'T' ELSE '' END), ' '), '') AS form_badges,
+  coalesce(array_to_string(list_transform(string_split(last_5_games, ','), lambda x: CASE x
+    WHEN 'win' THEN 'win' WHEN 'lost' THEN 'loss' WHEN 'draw' THEN 'draw' WHEN 'ot win' THEN 'ot-win'
+    WHEN 'ot loss' THEN 'ot-loss' ELSE '' END), ' '), '') AS form_classes,
+  coalesce(array_to_string(list_transform(string_split(result_details, ','), lambda x: CASE x
+    WHEN 'win' THEN 'W' WHEN 'lost' THEN 'L' WHEN 'draw' THEN 'T' WHEN 'ot win' THEN 'T'
+    WHEN 'ot loss' THEN 'T' ELSE '' END), ' '), '') AS result_badge,
+  coalesce(array_to_string(list_transform(string_split(result_details, ','), lambda x: CASE x
+    WHEN 'win' THEN 'win' WHEN 'lost' THEN 'loss' WHEN 'draw' THEN 'draw' WHEN 'ot win' THEN 'ot-win'
+    WHEN 'ot loss' THEN 'ot-loss' ELSE '' END), ' '), '') AS result_class
+FROM team_games
+"""
+
+GAME_RESULTS_SQL = "WITH " + TEAM_GAMES_CTES + """,
+home AS (
+  SELECT league, season, game_id, date, team AS home_team, score_team AS home_score,
+         score_opponent AS away_score, periodscore, opponent AS away_team, result_details
+  FROM team_games WHERE h_a = 'home' AND game_id IS NOT NULL
+),
+ordered AS (
+  SELECT *,
+    CAST(row_number() OVER w AS INT) AS game_order,
+    lag(date) OVER w AS prev_date
+  FROM home
+  WINDOW w AS (PARTITION BY league, season ORDER BY date DESC, home_team, game_id)
+)
+SELECT league, season, game_id, game_order, date,
+       CASE WHEN prev_date IS NULL OR prev_date <> date THEN strftime(date, '%Y-%m-%d') ELSE '' END
+         AS date_adjusted,
+       home_team, home_score, away_score, periodscore, away_team, result_details,
+       coalesce(contains(result_details, 'win'), false) AS home_won,
+       coalesce(contains(result_details, 'los'), false) AS away_won
+FROM ordered
+"""
+
+PROGRESS_CTES = TEAM_GAMES_CTES + """,
+cut AS (
+  SELECT league, season, min(matchday) FILTER (WHERE game_id IS NULL) AS m FROM team_games GROUP BY ALL
+),
+progress AS (
+  SELECT t.league, t.season, t.team, t.matchday, t.game_key, t.table_position, t.points_cum,
+         CASE WHEN t.matchday = 0 THEN NULL ELSE t.points_cum / t.matchday END AS avg_points
+  FROM team_games t JOIN cut c ON c.league = t.league AND c.season = t.season
+  WHERE t.game_id IS NOT NULL AND (c.m IS NULL OR t.matchday < c.m)
+)"""
+
+MATCHDAY_PROGRESS_SQL = "WITH " + PROGRESS_CTES + """
+SELECT * FROM progress
+"""
+
+LATEST_POSITION_SQL = "WITH " + PROGRESS_CTES + """,
+last_day AS (SELECT *, max(matchday) OVER (PARTITION BY league, season, team) AS last_md FROM progress)
+SELECT league, season, team, matchday, min(table_position) AS table_position
+FROM last_day WHERE matchday = last_md GROUP BY league, season, team, matchday
+"""
+
+SERIES_EXTENT_SQL = "WITH " + PROGRESS_CTES + """
+SELECT league, season, max(table_position) AS max_position,
+       CAST((max(table_position) + 1) // 2 AS INT) AS middle_position,
+       max(matchday) AS matchday_max, max(avg_points) AS max_avg_points
+FROM progress GROUP BY league, season
+"""
+
+SNAPSHOT_CTES = TEAM_GAMES_CTES + """,
+snap AS (
+  SELECT league, matchday, season, points_cum FROM team_games
+  WHERE result IS NOT NULL AND NOT (league = 'shl' AND season = '2014/15')
+)"""
+
+POINT_DISTRIBUTION_SQL = "WITH " + SNAPSHOT_CTES + """,
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY league, matchday, season ORDER BY points_cum DESC) AS rn
+  FROM snap
+),
+stats AS (
+  SELECT league, matchday, season, count(*)::BIGINT AS teams, min(points_cum) AS "min",
+         max(points_cum) AS "max", max(points_cum) - min(points_cum) AS max_min_diff,
+         quantile_cont(points_cum, 0.5)::DOUBLE AS median,
+         CASE WHEN count(*) > 1 THEN sqrt(
+           CAST(count(*)::HUGEINT * sum(points_cum * points_cum)::HUGEINT
+                - sum(points_cum)::HUGEINT * sum(points_cum)::HUGEINT AS DOUBLE)
+           / CAST(count(*) * (count(*) - 1) AS DOUBLE)) END AS std,
+         max(points_cum) FILTER (WHERE rn = 6) AS top_6_limit,
+         max(points_cum) FILTER (WHERE rn = 12) AS top_12_limit
+  FROM ranked GROUP BY league, matchday, season
+)
+SELECT league, matchday, season, teams, "min", "max", max_min_diff, median, std, top_6_limit, top_12_limit,
+  list_filter([
+    CASE WHEN "min" = min("min") OVER w THEN 'min' END,
+    CASE WHEN "max" = min("max") OVER w THEN 'max' END,
+    CASE WHEN max_min_diff = min(max_min_diff) OVER w THEN 'max_min_diff' END,
+    CASE WHEN median = min(median) OVER w THEN 'median' END,
+    CASE WHEN std = min(std) OVER w THEN 'std' END,
+    CASE WHEN top_6_limit = min(top_6_limit) OVER w THEN 'top_6_limit' END,
+    CASE WHEN top_12_limit = min(top_12_limit) OVER w THEN 'top_12_limit' END], lambda x: x IS NOT NULL)
+    AS lowest_of,
+  list_filter([
+    CASE WHEN "min" = max("min") OVER w THEN 'min' END,
+    CASE WHEN "max" = max("max") OVER w THEN 'max' END,
+    CASE WHEN max_min_diff = max(max_min_diff) OVER w THEN 'max_min_diff' END,
+    CASE WHEN median = max(median) OVER w THEN 'median' END,
+    CASE WHEN std = max(std) OVER w THEN 'std' END,
+    CASE WHEN top_6_limit = max(top_6_limit) OVER w THEN 'top_6_limit' END,
+    CASE WHEN top_12_limit = max(top_12_limit) OVER w THEN 'top_12_limit' END], lambda x: x IS NOT NULL)
+    AS highest_of
+FROM stats
+WINDOW w AS (PARTITION BY league, matchday)
+"""
+
+POINT_BOXPLOT_SQL = "WITH " + SNAPSHOT_CTES + """,
+sorted AS (
+  SELECT league, matchday, season, list_sort(list(points_cum)) AS v, count(*)::BIGINT AS n
+  FROM snap GROUP BY league, matchday, season
+),
+idx AS (
+  SELECT *,
+    greatest(0, least(n * 0.25 - 0.5, n - 1)) AS h1,
+    greatest(0, least(n * 0.5 - 0.5, n - 1)) AS h2,
+    greatest(0, least(n * 0.75 - 0.5, n - 1)) AS h3
+  FROM sorted
+),
+quart AS (
+  SELECT *,
+    v[floor(h1)::BIGINT + 1] + (h1 - floor(h1)) * (v[least(floor(h1)::BIGINT + 2, n)] - v[floor(h1)::BIGINT + 1]) AS q1,
+    v[floor(h2)::BIGINT + 1] + (h2 - floor(h2)) * (v[least(floor(h2)::BIGINT + 2, n)] - v[floor(h2)::BIGINT + 1]) AS median,
+    v[floor(h3)::BIGINT + 1] + (h3 - floor(h3)) * (v[least(floor(h3)::BIGINT + 2, n)] - v[floor(h3)::BIGINT + 1]) AS q3
+  FROM idx
+),
+whisk AS (
+  SELECT *,
+    list_min(list_filter(v, lambda x: x >= q1 - 1.5 * (q3 - q1))) AS lower_whisker,
+    list_max(list_filter(v, lambda x: x <= q3 + 1.5 * (q3 - q1))) AS upper_whisker
+  FROM quart
+)
+SELECT league, matchday, season, n, q1::DOUBLE AS q1, median::DOUBLE AS median, q3::DOUBLE AS q3,
+       lower_whisker, upper_whisker,
+       len(list_filter(v, lambda x: x < lower_whisker OR x > upper_whisker))::BIGINT AS outliers,
+       v AS points
+FROM whisk
+"""
+
+SCHEDULE_CONFLICTS_SQL = "WITH " + CURRENT_GAMES_CTES + """,
+sides AS (
+  SELECT league, season, matchday, home_team AS team, game_id FROM current_games
+  UNION ALL
+  SELECT league, season, matchday, away_team, game_id FROM current_games
+)
+SELECT league, season, matchday, team, count(*)::BIGINT AS games, list_sort(list(game_id)) AS game_ids
+FROM sides GROUP BY league, season, matchday, team HAVING count(*) >= 2
+"""
+
+PARAMETER_VALUES_SQL = "WITH " + CURRENT_GAMES_CTES + """,
+names AS (SELECT home_team AS team FROM current_games UNION SELECT away_team FROM current_games)
+SELECT 'league' AS dimension, league AS value, CAST(row_number() OVER (ORDER BY league) AS INT) AS sort_order
+FROM (SELECT DISTINCT league FROM current_games)
+UNION ALL
+SELECT 'season', season, CAST(row_number() OVER (ORDER BY season) AS INT)
+FROM (SELECT DISTINCT season FROM current_games)
+UNION ALL
+SELECT 'matchday', CAST(matchday AS VARCHAR), CAST(row_number() OVER (ORDER BY matchday) AS INT)
+FROM (SELECT DISTINCT matchday FROM current_games)
+UNION ALL
+SELECT 'team', team, CAST(row_number() OVER (ORDER BY team) AS INT) FROM names
+"""
+
+LEAGUE_SEASON_OVERVIEW_SQL = "WITH " + CURRENT_GAMES_CTES + """,
+names AS (
+  SELECT league, season, home_team AS team FROM current_games
+  UNION SELECT league, season, away_team FROM current_games
+),
+team_counts AS (SELECT league, season, count(*)::BIGINT AS teams FROM names GROUP BY ALL),
+game_counts AS (
+  SELECT league, season, count(*)::BIGINT AS games,
+         count(*) FILTER (WHERE status = 'final')::BIGINT AS played,
+         count(*) FILTER (WHERE status = 'final' AND overtime)::BIGINT AS overtime_games,
+         coalesce(sum(home_score + away_score) FILTER (WHERE status = 'final'), 0)::BIGINT AS goals,
+         avg(spectators) FILTER (WHERE status = 'final') AS avg_spectators,
+         min(date) AS first_date, max(date) AS last_date,
+         min(matchday) FILTER (WHERE status <> 'final') AS first_unplayed_matchday
+  FROM current_games GROUP BY ALL
+)
+SELECT g.league, g.season, t.teams, g.games, g.played, g.games - g.played AS unplayed, g.overtime_games,
+       g.goals, CASE WHEN g.played = 0 THEN NULL ELSE g.goals / g.played END AS avg_goals,
+       g.avg_spectators, g.first_date, g.last_date, g.first_unplayed_matchday
+FROM game_counts g JOIN team_counts t USING (league, season)
+"""
+
+SCORE_CORRECTIONS_SQL = "WITH " + CURRENT_GAMES_CTES + """,
+finals AS (
+  SELECT DISTINCT game_id, version, league, season, home_score, away_score
+  FROM classified WHERE reason IS NULL AND status = 'final'
+)
+SELECT game_id, arg_max(league, version) AS league, arg_max(season, version) AS season,
+       arg_min(home_score || '-' || away_score, version) AS first_score,
+       arg_max(home_score || '-' || away_score, version) AS current_score,
+       count(DISTINCT version)::BIGINT AS versions
+FROM finals GROUP BY game_id
+HAVING count(DISTINCT home_score || '-' || away_score) >= 2
+"""
+
+OVERDUE_GAMES_SQL = "WITH " + CURRENT_GAMES_CTES + """,
+last_played AS (
+  SELECT league, season, max(matchday) AS p FROM current_games WHERE status = 'final' GROUP BY ALL
+)
+SELECT c.game_id, c.league, c.season, c.matchday, c.date, c.status, c.home_team, c.away_team,
+       CAST(l.p - c.matchday + 1 AS INT) AS rounds_hidden
+FROM current_games c JOIN last_played l ON l.league = c.league AND l.season = c.season
+WHERE c.status <> 'final' AND c.matchday < l.p
+"""
+
+CURRENT_SEASON_SUMMARY_SQL = "WITH " + SEASON_CTES + """
+SELECT league, season, team, table_position,
+       CASE WHEN table_position BETWEEN 1 AND 5 THEN 'playoff'
+            WHEN table_position BETWEEN 6 AND 9 THEN 'play_in'
+            WHEN table_position BETWEEN 10 AND 11 THEN 'safe'
+            WHEN table_position BETWEEN 12 AND 13 THEN 'relegation' END AS zone_by_value,
+       points, nbr_played, nbr_win, nbr_draw, nbr_lost,
+       round_even(avg_points * 100, 0) / 100 AS avg_points,
+       round_even(avg_points_home * 100, 0) / 100 AS avg_points_home,
+       round_even(avg_points_away * 100, 0) / 100 AS avg_points_away,
+       round_even(avg_scored * 100, 0) / 100 AS avg_scored,
+       round_even(avg_conceded * 100, 0) / 100 AS avg_conceded
+FROM team_season_metrics WHERE is_current_season AND league <> 'preseason'
+"""
+
+TEAM_SEASON_HISTORY_SQL = "WITH " + SEASON_CTES + """
+SELECT team, season, league, upper(league) AS league_upper, league_short, table_position,
+       league_short || ': ' || CAST(table_position AS VARCHAR) AS label,
+       CAST(row_number() OVER (PARTITION BY team ORDER BY season, league) AS INT) AS season_rank
+FROM team_season_metrics WHERE league <> 'preseason'
+"""
+
+TEAM_RESULT_GRID_SQL = "WITH " + TEAM_GAMES_CTES + """
+SELECT team, league, season, matchday, game_key, result,
+       CASE result WHEN 'win' THEN 'circle' WHEN 'lost' THEN 'x' WHEN 'draw' THEN 'diamond'
+            ELSE 'circle-open' END AS marker,
+       game || '<br>Score: ' || score || '<br>Date: ' || strftime(date, '%Y-%m-%d') || '<br>Result: '
+         || coalesce(result, 'No Result') AS description,
+       league || chr(9) || season AS season_league
+FROM team_games WHERE league <> 'preseason'
+"""
+
+TOP_OPPONENTS_SQL = "WITH " + SEASON_CTES + """
+SELECT team, opponent, games, avg_points, rank FROM (
+  SELECT *, CAST(row_number() OVER (PARTITION BY team ORDER BY avg_points DESC, opponent) AS INT) AS rank
+  FROM team_headtohead WHERE games >= 15
+) WHERE rank <= 14
+"""
+
+TEAM_STATUS_SQL = "WITH " + SEASON_CTES + """
+SELECT team, upper(league) AS league_upper, CAST(table_position AS VARCHAR) AS position_text,
+       CAST(points AS VARCHAR) AS points_text, game_previous, date_previous, result_previous,
+       score_previous, game_next, date_next
+FROM team_current_metrics
+"""
+
+TEAM_COMPARISON_SQL = "WITH " + SEASON_CTES + """,
+wide AS (
+  SELECT league, team, season, avg_points::DOUBLE AS avg_points, avg_scored::DOUBLE AS avg_scored,
+         avg_conceded::DOUBLE AS avg_conceded, avg_spectators::DOUBLE AS avg_spectators,
+         avg_spectators_away::DOUBLE AS avg_spectators_away,
+         avg_points_home::DOUBLE AS avg_points_home, avg_points_away::DOUBLE AS avg_points_away
+  FROM team_season_metrics WHERE league <> 'preseason'
+),
+long AS (
+  SELECT league, 'avg_points' AS metric, team, season, avg_points AS value FROM wide
+  UNION ALL
+  SELECT league, 'avg_scored' AS metric, team, season, avg_scored AS value FROM wide
+  UNION ALL
+  SELECT league, 'avg_conceded' AS metric, team, season, avg_conceded AS value FROM wide
+  UNION ALL
+  SELECT league, 'avg_spectators' AS metric, team, season, avg_spectators AS value FROM wide
+  UNION ALL
+  SELECT league, 'avg_spectators_away' AS metric, team, season, avg_spectators_away AS value FROM wide
+  UNION ALL
+  SELECT league, 'avg_points_home' AS metric, team, season, avg_points_home AS value FROM wide
+  UNION ALL
+  SELECT league, 'avg_points_away' AS metric, team, season, avg_points_away AS value FROM wide
+),
+bounds AS (
+  SELECT *,
+    CASE WHEN metric IN ('avg_spectators', 'avg_spectators_away') THEN 4000.0
+         ELSE min(value) OVER (PARTITION BY league, metric) END AS lo,
+    max(value) OVER (PARTITION BY league, metric) AS hi
+  FROM long
+)
+SELECT league, metric, team, season, value,
+  CASE WHEN value IS NULL THEN ''
+       WHEN metric IN ('avg_spectators', 'avg_spectators_away') THEN format('{:,}', trunc(value)::BIGINT)
+       ELSE printf('%.1f', value) END AS formatted,
+  CAST(CASE WHEN value IS NULL OR value < lo THEN NULL
+       WHEN value >= (hi - lo) * (4 * (1::DOUBLE / 5)) + lo THEN 5
+       WHEN value >= (hi - lo) * (3 * (1::DOUBLE / 5)) + lo THEN 4
+       WHEN value >= (hi - lo) * (2 * (1::DOUBLE / 5)) + lo THEN 3
+       WHEN value >= (hi - lo) * (1 * (1::DOUBLE / 5)) + lo THEN 2
+       ELSE 1 END AS INT) AS heat_bin
+FROM bounds
+"""
