@@ -1,50 +1,61 @@
 """Report and table jobs: ``job(spark, data_dir) -> DataFrame``.
 
 ``data_dir`` is a folder holding ``game_feed``, ``leagues`` and ``teams`` as
-Parquet. Each job reads the feed with its declared schema, derives the
-current games and whatever intermediate tables it needs, and returns a lazy
-DataFrame over every league, season and team. Jobs whose purpose is to
-store a table write it to the store below ``spark.checkpoint.dir`` and
-return the stored rows.
+Parquet. Reports read the derived tables (current games, team games and the
+season tables) from the store that :func:`rinkside.plans.refresh.materialized_store`
+keeps for those inputs: built once, on first use, and reused while the
+input files are unchanged, so a report runs over the stored team-game table
+(partitioned by season) rather than re-deriving it from the raw feed. Jobs
+that audit the raw deliveries read the feed itself.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rinkside.operators import badges as badge_ops
 from rinkside.operators import comparison as comparison_ops
 from rinkside.operators import distribution as dist_ops
 from rinkside.operators import feed as feed_ops
 from rinkside.operators import schedule as schedule_ops
-from rinkside.operators import teams as teams_ops
-from rinkside.operators import season as season_ops
 from rinkside.operators import standings as standings_ops
-from rinkside.operators import badges as badge_ops
 from rinkside.operators import team_games as tg_ops
-from rinkside.sources.feed import FeedTables, load_feed_tables
-
-
-def _inputs(spark: SparkSession, data_dir: str) -> FeedTables:
-    return load_feed_tables(spark, data_dir)
+from rinkside.operators import teams as teams_ops
+from rinkside.plans.refresh import stored_table
+from rinkside.sources.feed import load_feed_tables
 
 
 def current_games(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The latest valid delivery of every game, computed from the feed."""
-    t = _inputs(spark, data_dir)
-    return feed_ops.current_games(t.game_feed, t.leagues, t.teams)
+    """The latest valid delivery of every game."""
+    return stored_table(spark, data_dir, "current_games")
 
 
 def team_games(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The team-game table, computed from the feed."""
-    return tg_ops.team_games(current_games(spark, data_dir))
+    """The team-game table."""
+    return stored_table(spark, data_dir, "team_games")
+
+
+def team_season_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Season metrics per league, season and team."""
+    return stored_table(spark, data_dir, "team_season_metrics")
 
 
 def feed_validation_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every invalid feed delivery with the first rule it breaks."""
-    t = _inputs(spark, data_dir)
+    t = load_feed_tables(spark, data_dir)
     return feed_ops.feed_validation(t.game_feed, t.leagues, t.teams)
 
 
+def score_corrections_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Games whose final score was corrected between valid deliveries."""
+    t = load_feed_tables(spark, data_dir)
+    return schedule_ops.score_corrections(feed_ops.valid_deliveries(t.game_feed, t.leagues, t.teams))
+
+
+def _outcome_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return tg_ops.score_outcomes(tg_ops.side_rows(current_games(spark, data_dir)))
+
+
 def team_game_rows_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Two mirrored rows per current game."""
     return tg_ops.team_game_rows(current_games(spark, data_dir))
@@ -52,21 +63,19 @@ def team_game_rows_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_outcomes_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Outcome, points and flags of every team-game row."""
-    rows = tg_ops.score_outcomes(tg_ops.side_rows(current_games(spark, data_dir)))
-    return rows.select(*tg_ops.ROW_KEY, *tg_ops.SCORE_OUTCOME_COLUMNS)
+    return _outcome_rows(spark, data_dir).select(*tg_ops.ROW_KEY, *tg_ops.SCORE_OUTCOME_COLUMNS)
 
 
 def cumulative_points_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running points, goal difference and form of every team-game row."""
-    rows = tg_ops.score_outcomes(tg_ops.side_rows(current_games(spark, data_dir)))
-    return tg_ops.cumulative_points(rows).select(
+    return tg_ops.cumulative_points(_outcome_rows(spark, data_dir)).select(
         *tg_ops.ROW_KEY, "points_cum", "goal_diff_cum", "last_5_games"
     )
 
 
 def matchday_positions_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Table position of every team-game row after its matchday."""
-    rows = tg_ops.cumulative_points(tg_ops.score_outcomes(tg_ops.side_rows(current_games(spark, data_dir))))
+    rows = tg_ops.cumulative_points(_outcome_rows(spark, data_dir))
     return tg_ops.matchday_positions(rows).select(
         *tg_ops.ROW_KEY, "league", "season", "matchday", "team", "table_position"
     )
@@ -74,16 +83,8 @@ def matchday_positions_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pregame_points_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Points of played rows split by the pregame table order."""
-    return team_games(spark, data_dir).select(
-        *tg_ops.ROW_KEY, "points_ahead_pregame", "points_behind_pregame"
-    )
-
-
-def team_season_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Season metrics per league, season and team, computed from the feed."""
-    t = _inputs(spark, data_dir)
-    tg = tg_ops.team_games(feed_ops.current_games(t.game_feed, t.leagues, t.teams))
-    return season_ops.team_season_metrics(tg, t.leagues)
+    rows = tg_ops.matchday_positions(tg_ops.cumulative_points(_outcome_rows(spark, data_dir)))
+    return tg_ops.pregame_points(rows).select(*tg_ops.ROW_KEY, "points_ahead_pregame", "points_behind_pregame")
 
 
 def standings_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,27 +109,12 @@ def standings_by_matchday_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def head_to_head_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Head-to-head record of every team against every opponent."""
-    return season_ops.head_to_head(team_games(spark, data_dir))
+    return stored_table(spark, data_dir, "team_headtohead")
 
 
 def team_current_metrics_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current-season position and previous and next game of every team."""
-    t = _inputs(spark, data_dir)
-    tg = tg_ops.team_games(feed_ops.current_games(t.game_feed, t.leagues, t.teams))
-    return season_ops.team_current_metrics(tg, season_ops.team_season_metrics(tg, t.leagues))
-
-
-def _season_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    """Team games and the three season tables, as one lazy lineage."""
-    t = _inputs(spark, data_dir)
-    tg = tg_ops.team_games(feed_ops.current_games(t.game_feed, t.leagues, t.teams))
-    tsm = season_ops.team_season_metrics(tg, t.leagues)
-    return {
-        "team_games": tg,
-        "team_season_metrics": tsm,
-        "team_headtohead": season_ops.head_to_head(tg),
-        "team_current_metrics": season_ops.team_current_metrics(tg, tsm),
-    }
+    return stored_table(spark, data_dir, "team_current_metrics")
 
 
 def result_badges_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -186,12 +172,6 @@ def league_season_overview_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return schedule_ops.league_season_overview(current_games(spark, data_dir))
 
 
-def score_corrections_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Games whose final score was corrected."""
-    t = _inputs(spark, data_dir)
-    return schedule_ops.score_corrections(feed_ops.valid_deliveries(t.game_feed, t.leagues, t.teams))
-
-
 def overdue_games_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unplayed games hiding later rounds from the progress view."""
     return schedule_ops.overdue_games(current_games(spark, data_dir))
@@ -222,12 +202,16 @@ def team_status_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return teams_ops.team_status(team_current_metrics_job(spark, data_dir))
 
 
+def metric_transpose_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scored, conceded and points averages per team and season as metric rows."""
+    return teams_ops.metric_transpose(team_season_metrics(spark, data_dir))
+
+
 def team_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """One headline row per team gathered from the six team-page sections."""
-    tables = _season_tables(spark, data_dir)
     sections = teams_ops.team_profile(
-        tables["team_games"], tables["team_season_metrics"], tables["team_headtohead"],
-        tables["team_current_metrics"],
+        team_games(spark, data_dir), team_season_metrics(spark, data_dir),
+        head_to_head_job(spark, data_dir), team_current_metrics_job(spark, data_dir),
     )
     return teams_ops.team_profile_overview(sections)
 

@@ -652,3 +652,14 @@ SELECT league, metric, team, season, value,
        ELSE 1 END AS INT) AS heat_bin
 FROM bounds
 """
+
+METRIC_TRANSPOSE_SQL = "WITH " + SEASON_CTES + """
+SELECT team, league, season, 'avg_scored' AS "Metric", avg_scored::DOUBLE AS value
+FROM team_season_metrics WHERE league <> 'preseason'
+UNION ALL
+SELECT team, league, season, 'avg_conceded', avg_conceded::DOUBLE FROM team_season_metrics
+WHERE league <> 'preseason'
+UNION ALL
+SELECT team, league, season, 'avg_points', avg_points::DOUBLE FROM team_season_metrics
+WHERE league <> 'preseason'
+"""

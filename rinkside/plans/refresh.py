@@ -23,8 +23,8 @@ from rinkside.operators import feed as feed_ops
 from rinkside.operators import season as season_ops
 from rinkside.operators import team_games as tg_ops
 from rinkside.schemas import CURRENT_GAMES_COLUMNS, TEAM_GAMES_COLUMNS
-from rinkside.sources.feed import load_feed_tables
-from rinkside.sources.store import TableStore, new_run_dir
+from rinkside.sources.feed import feed_paths, load_feed_tables
+from rinkside.sources.store import TableStore, input_fingerprint, new_run_dir, shared_work_dir
 
 LS = ["league", "season"]
 
@@ -100,6 +100,39 @@ def daily_refresh(spark: SparkSession, data_dir: str, store_root: str) -> DataFr
     return spark.createDataFrame(rows, "table string, version int, row_count long")
 
 
+SEASON_TABLES = ("team_season_metrics", "team_headtohead", "team_current_metrics")
+
+
+def materialized_store(spark: SparkSession, data_dir: str) -> TableStore:
+    """The store of derived tables for the inputs in ``data_dir``.
+
+    Tables are built once per input fingerprint below the shared work folder
+    and reused by every report while the input files are unchanged, the way
+    a dashboard reads tables refreshed upstream. Missing tables are built
+    from the ones already stored; an interrupted build is simply redone.
+    """
+    paths = list(feed_paths(data_dir).values())
+    store = TableStore(spark, f"{shared_work_dir(spark)}/rinkside/tables-{input_fingerprint(spark, paths)}")
+    if all(store.latest_version(name) is not None for name in ("current_games", "team_games", *SEASON_TABLES)):
+        return store
+    inputs = load_feed_tables(spark, data_dir)
+    current = store.read("current_games")
+    if current is None:
+        current = ingest_feed(store, inputs.game_feed, inputs.leagues, inputs.teams)
+    team_games = store.read("team_games")
+    if team_games is None:
+        team_games = build_team_games(store, current)
+    if any(store.latest_version(name) is None for name in SEASON_TABLES):
+        build_season_tables(store, team_games.select(*TEAM_GAMES_COLUMNS), inputs.leagues)
+    return store
+
+
+def stored_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """One derived table for the inputs in ``data_dir``, built on first use."""
+    table = materialized_store(spark, data_dir).read(name)
+    return table.select(*TEAM_GAMES_COLUMNS) if name == "team_games" else table
+
+
 def _stored_state(store: TableStore):
     state = store.read("refresh_state")
     if state is None:

@@ -13,6 +13,7 @@ the session's ``spark.checkpoint.dir`` so that every executor sees it.
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -40,6 +41,24 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return [s.getPath().getName() for s in fs.listStatus(jpath) if s.isDirectory()]
 
 
+def input_fingerprint(spark: SparkSession, paths: list[str]) -> str:
+    """A digest of the files below ``paths``: names, sizes and modification times.
+
+    Any rewrite of an input changes it, so tables derived from the inputs can
+    be stored under it and reused while the inputs are unchanged.
+    """
+    digest = hashlib.sha256()
+    for path in sorted(paths):
+        fs, jpath = _hadoop_fs(spark, path)
+        files = fs.listFiles(jpath, True)
+        entries = []
+        while files.hasNext():
+            status = files.next()
+            entries.append(f"{status.getPath().toString()}|{status.getLen()}|{status.getModificationTime()}")
+        digest.update("\n".join([path, *sorted(entries)]).encode("utf-8"))
+    return digest.hexdigest()[:20]
+
+
 def shared_work_dir(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 

@@ -42,6 +42,7 @@ CASES = {
     "top_opponents": (jobs.top_opponents_job, sql.TOP_OPPONENTS_SQL),
     "team_status": (jobs.team_status_job, sql.TEAM_STATUS_SQL),
     "team_comparison": (jobs.team_comparison_job, sql.TEAM_COMPARISON_SQL),
+    "metric_transpose": (jobs.metric_transpose_job, sql.METRIC_TRANSPOSE_SQL),
 }
 
 
