@@ -13,6 +13,11 @@ would land on a single executor. Here the rank is split in two:
    bucket only, so the largest task is one bucket, not one group.
 
 ``offset + row_number`` equals the plain window's ``row_number`` exactly.
+
+The input is read twice (histogram and numbering). When it is the output
+of shuffles or aggregates, ``materialize=True`` checkpoints it once to the
+shared checkpoint folder, so it is neither computed twice nor recomputed
+from the raw input after an executor loss.
 """
 
 from __future__ import annotations
@@ -22,6 +27,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rinkside.sources.store import shared_work_dir
+
 
 def split_rank(
     df: DataFrame,
@@ -29,6 +36,7 @@ def split_rank(
     coarse: Sequence[tuple[Column, bool]],
     fine: Sequence[Column],
     out: str,
+    materialize: bool = False,
 ) -> DataFrame:
     """Add ``out`` = 1..N within ``group_cols``, no shared ranks.
 
@@ -38,6 +46,9 @@ def split_rank(
     """
     names = [f"_rank_key{i}" for i in range(len(coarse))]
     keyed = df.withColumns({name: expr for name, (expr, _) in zip(names, coarse)})
+    if materialize:
+        shared_work_dir(df.sparkSession)
+        keyed = keyed.checkpoint(eager=True)
     order = [F.col(n).desc() if desc else F.col(n).asc() for n, (_, desc) in zip(names, coarse)]
     ahead = Window.partitionBy(*group_cols).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     offsets = (
@@ -63,6 +74,7 @@ def table_rank(
     tie_break: Sequence[str] = (),
     out: str = "table_position",
     team_prefix: int = 2,
+    materialize: bool = False,
 ) -> DataFrame:
     """League-table position: points desc, goal difference desc, team asc.
 
@@ -75,4 +87,4 @@ def table_rank(
     if team_prefix > 0:
         coarse.append((F.substring(F.col(team), 1, team_prefix), False))
     fine = [F.col(team).asc()] + [F.col(c).asc() for c in tie_break]
-    return split_rank(df, group_cols, coarse, fine, out)
+    return split_rank(df, group_cols, coarse, fine, out, materialize=materialize)

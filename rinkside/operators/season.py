@@ -72,7 +72,8 @@ def team_season_metrics(team_games: DataFrame, leagues: DataFrame) -> DataFrame:
         F.avg(F.when(played() & away, F.col("spectators"))).alias("avg_spectators_away"),
     )
     ranked = table_rank(
-        totals.where(F.col("nbr_played") > 0), ["league", "season"], "points", "_goal_difference"
+        totals.where(F.col("nbr_played") > 0), ["league", "season"], "points", "_goal_difference",
+        materialize=True,
     )
     unranked = totals.where(F.col("nbr_played") == 0).withColumn("table_position", F.lit(None).cast("int"))
     short = leagues.select("league", "league_short").dropDuplicates(["league"])

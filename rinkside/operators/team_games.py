@@ -157,7 +157,7 @@ def matchday_positions(rows: DataFrame) -> DataFrame:
     """
     return table_rank(
         rows, ["league", "season", "matchday"], "points_cum", "goal_diff_cum", "team",
-        tie_break=ROW_KEY,
+        tie_break=ROW_KEY, materialize=True,
     )
 
 

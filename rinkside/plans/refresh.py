@@ -43,11 +43,11 @@ def assert_unique(df: DataFrame, key: list[str], table: str) -> None:
 def ingest_feed(store: TableStore, feed: DataFrame, leagues: DataFrame, teams: DataFrame) -> DataFrame:
     """Quarantine invalid deliveries and upsert valid ones into ``current_games``.
 
-    The classified feed is checkpointed once so that the quarantine and the
-    merge read it without recomputing the registry lookups. Returns the
-    stored current games.
+    The quarantine and the merge each scan the feed; the registry lookups
+    are broadcast joins, cheaper to repeat than to materialise the feed with
+    its long notes. Returns the stored current games.
     """
-    classified = feed_ops.classify_feed(feed, leagues, teams).checkpoint()
+    classified = feed_ops.classify_feed(feed, leagues, teams)
     rejected = (
         classified.where(F.col("reject_reason").isNotNull())
         .select("game_id", "version", "status", "league", F.col("reject_reason").alias("reason"))
