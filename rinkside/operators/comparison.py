@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rinkside.functions.columns import SPECTATOR_METRICS, format_metric
-from rinkside.operators.season import outside_preseason
+from rinkside.operators.selectors import outside_preseason
 
 COMPARISON_METRICS = (
     "avg_points", "avg_scored", "avg_conceded", "avg_spectators", "avg_spectators_away",
@@ -32,6 +32,37 @@ def heat_bin(value: Column, lo: Column, hi: Column, bins: int = HEAT_BINS) -> Co
     return expr.otherwise(F.lit(1))
 
 
+def heat_bins(cells: DataFrame, bins: int = HEAT_BINS, floor: float | None = None,
+              partition=("league", "metric")) -> DataFrame:
+    """Add ``heat_bin`` to long-form cells (``value``) per ``partition``.
+
+    The range runs from ``floor`` (or the partition's minimum) to its
+    maximum, over non-NULL values; each partition is one league's metric.
+    """
+    per_partition = Window.partitionBy(*partition)
+    lo = F.lit(float(floor)) if floor is not None else F.min("value").over(per_partition)
+    return cells.withColumn("heat_bin", heat_bin(F.col("value"), lo, F.max("value").over(per_partition), bins))
+
+
+def pivot_seasons(cells: DataFrame, seasons: list[str] | None = None, value: str = "value") -> DataFrame:
+    """Team x season matrix per league and metric, seasons ascending.
+
+    A cell is NULL where the team has no row for that season. A (league,
+    metric, team, season) that occurs twice fails the job instead of being
+    silently aggregated. Pass ``seasons`` when known: otherwise Spark runs a
+    separate job to find the pivot values.
+    """
+    keys = ["league", "metric", "team"]
+    guarded = cells.withColumn(
+        "_cells", F.count(F.lit(1)).over(Window.partitionBy(*keys, "season"))
+    ).withColumn(
+        value,
+        F.when(F.col("_cells") > 1, F.raise_error(F.lit("duplicate team-season cell in pivot"))).otherwise(F.col(value)),
+    )
+    ordered = sorted(seasons) if seasons is not None else None
+    return guarded.groupBy(*keys).pivot("season", ordered).agg(F.first(value))
+
+
 def select_metric(season_metrics: DataFrame, metric: str) -> DataFrame:
     """One comparison metric, validated, in long form."""
     if metric not in COMPARISON_METRICS:

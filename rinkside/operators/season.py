@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rinkside.functions.ranking import table_rank
+from rinkside.operators.selectors import outside_preseason
 
 PRESEASON = "preseason"
 
@@ -30,11 +31,6 @@ def played() -> Column:
     return F.col("game_id").isNotNull()
 
 
-def outside_preseason() -> Column:
-    """Rows of real leagues; a NULL league is kept, as it is not the preseason."""
-    return ~F.col("league").eqNullSafe(PRESEASON)
-
-
 def current_season(team_games: DataFrame) -> Column:
     """The greatest season in the team-game table, as a scalar subquery."""
     return team_games.select(F.max("season")).scalar()
