@@ -43,35 +43,59 @@ def _found(marker: str) -> Column:
     return F.coalesce(F.col(marker), F.lit(False))
 
 
-def classify_feed(feed: DataFrame, leagues: DataFrame, teams: DataFrame) -> DataFrame:
-    """Feed rows with team names trimmed and ``reject_reason`` (NULL if valid).
-
-    The registries are looked up with left joins; they are small next to the
-    feed, so Spark broadcasts them when its size estimate allows and shuffles
-    otherwise.
-    """
+def _with_registry_flags(rows: DataFrame, leagues: DataFrame, teams: DataFrame) -> DataFrame:
     known_league = _registry_keys(leagues, "league", "_known_league").withColumn("_league_ok", F.lit(True))
     known_home = _registry_keys(teams, "team", "_known_home").withColumn("_home_ok", F.lit(True))
     known_away = _registry_keys(teams, "team", "_known_away").withColumn("_away_ok", F.lit(True))
-
-    rows = feed.withColumns({"home_team": F.trim("home_team"), "away_team": F.trim("away_team")})
-    rows = (
+    return (
         rows.join(known_league, rows["league"] == known_league["_known_league"], "left")
         .join(known_home, F.col("home_team") == known_home["_known_home"], "left")
         .join(known_away, F.col("away_team") == known_away["_known_away"], "left")
+        .withColumns(
+            {
+                "_league_ok": _found("_league_ok"),
+                "_teams_ok": _found("_home_ok") & _found("_away_ok"),
+            }
+        )
+        .drop("_known_league", "_known_home", "_home_ok", "_known_away", "_away_ok")
     )
+
+
+def registry_checks(rows: DataFrame, leagues: DataFrame, teams: DataFrame) -> DataFrame:
+    """Registry verdicts per distinct (league, home_team, away_team) of ``rows``.
+
+    A season of a league repeats the same few hundred pairings, so the
+    distinct triples are far fewer than deliveries. The three registry
+    lookups run on the triples; the feed itself is joined once, to the
+    verdicts. Spark broadcasts a side only when its size estimate is below
+    the broadcast threshold and shuffles otherwise.
+    """
+    triples = rows.select("league", "home_team", "away_team").distinct()
+    return _with_registry_flags(triples, leagues, teams)
+
+
+def classify_feed(feed: DataFrame, leagues: DataFrame, teams: DataFrame) -> DataFrame:
+    """Feed rows with team names trimmed and ``reject_reason`` (NULL if valid).
+
+    A streamed feed looks each delivery up in the registries directly
+    (stream-static joins); a batch feed checks its distinct triples once.
+    """
+    rows = feed.withColumns({"home_team": F.trim("home_team"), "away_team": F.trim("away_team")})
+    if feed.isStreaming:
+        rows = _with_registry_flags(rows, leagues, teams)
+    else:
+        checks = registry_checks(rows, leagues, teams)
+        rows = rows.join(checks, on=["league", "home_team", "away_team"], how="left")
     status = F.col("status")
     reason = (
         F.when(~F.coalesce(status.isin(*VALID_STATUSES), F.lit(False)), F.lit("status"))
         .when(~_found("_league_ok"), F.lit("league"))
-        .when(~(_found("_home_ok") & _found("_away_ok")), F.lit("team"))
+        .when(~_found("_teams_ok"), F.lit("team"))
         .when(F.col("home_team") == F.col("away_team"), F.lit("same_team"))
         .when(~F.coalesce(F.col("matchday") >= 1, F.lit(False)), F.lit("matchday"))
         .when(_score_broken(status), F.lit("score"))
     )
-    return rows.withColumn("reject_reason", reason).drop(
-        "_known_league", "_league_ok", "_known_home", "_home_ok", "_known_away", "_away_ok"
-    )
+    return rows.withColumn("reject_reason", reason).drop("_league_ok", "_teams_ok")
 
 
 def feed_validation(feed: DataFrame, leagues: DataFrame, teams: DataFrame) -> DataFrame:
