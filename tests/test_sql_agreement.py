@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from rinkside.plans import jobs, refresh
-from rinkside.plans import reference_sql as sql
+from rinkside.plans import statements as sql
 from tests.helpers import rows_of, sql_rows
 
 CASES = {
