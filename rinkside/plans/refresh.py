@@ -8,6 +8,8 @@ append-only versions on shared storage):
 ``team_games``     the team-game table
 ``team_season_metrics``, ``team_headtohead``, ``team_current_metrics``
 ``refresh_state``  what the last incremental refresh applied
+``team_games_parts`` / ``team_games_manifest``  the incrementally refreshed
+                   team-game table: partition files and which version holds each
 
 Every job is safe to rerun after a stop: inputs are merged by version, so
 applying a delivery twice changes nothing, and a version only becomes
@@ -16,7 +18,9 @@ visible once Spark has committed it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rinkside.operators import feed as feed_ops
@@ -133,6 +137,56 @@ def stored_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return table.select(*TEAM_GAMES_COLUMNS) if name == "team_games" else table
 
 
+PARTS = "team_games_parts"
+MANIFEST = "team_games_manifest"
+LEAGUE_BUCKETS = 64
+
+
+def league_bucket(league: Column) -> Column:
+    """A stable bucket of the league code: with season, the unit of rewriting."""
+    return F.pmod(F.xxhash64(league), F.lit(LEAGUE_BUCKETS)).cast("int")
+
+
+def _pairs_filter(pairs) -> Column:
+    terms = [(F.col("season") == season) & (F.col("league_bucket") == bucket) for season, bucket in pairs]
+    return reduce(lambda a, b: a | b, terms, F.lit(False))
+
+
+def read_partitioned_team_games(store: TableStore, manifest_version: int) -> DataFrame:
+    """The team-game table assembled from the partitions the manifest names.
+
+    The manifest has one row per (season, league bucket): at most seasons
+    times buckets rows, so it is read on the driver; every partition is read
+    from the version that last wrote it, with partition pruning.
+    """
+    entries = store.read(MANIFEST, manifest_version).collect()
+    by_version: dict[int, list] = {}
+    for e in entries:
+        by_version.setdefault(e["version"], []).append((e["season"], e["league_bucket"]))
+    parts = [
+        store.read(PARTS, version).where(_pairs_filter(pairs)).select(*TEAM_GAMES_COLUMNS)
+        for version, pairs in sorted(by_version.items())
+    ]
+    if not parts:
+        raise ValueError("the team-game manifest is empty")
+    return reduce(lambda a, b: a.unionByName(b), parts)
+
+
+def _write_parts(store: TableStore, rows: DataFrame, keep: list[tuple]) -> int:
+    """Write ``rows`` as a new parts version and a manifest naming it.
+
+    ``keep`` lists (season, bucket, version) entries carried over unchanged.
+    """
+    rows = rows.withColumn("league_bucket", league_bucket(F.col("league"))).checkpoint()
+    written = [(r["season"], r["league_bucket"]) for r in rows.select("season", "league_bucket").distinct().collect()]
+    entries = list(keep)
+    if written:
+        version = store.write(PARTS, rows, partition_by=["season", "league_bucket"])
+        entries += [(season, bucket, version) for season, bucket in written]
+    manifest = store.spark.createDataFrame(entries, "season string, league_bucket int, version int")
+    return store.write(MANIFEST, manifest.coalesce(1))
+
+
 def _stored_state(store: TableStore):
     state = store.read("refresh_state")
     if state is None:
@@ -144,25 +198,27 @@ def incremental_refresh(store: TableStore, feed: DataFrame, leagues: DataFrame,
     """Apply feed rows not yet applied to the stored team-game table.
 
     The state row records the feed position applied so far (the greatest
-    ``updated_at``) and the versions of ``current_games`` and ``team_games``
-    built from it. New rows are those at or after that position; re-reading
-    the boundary is harmless because merging by version is idempotent.
+    ``updated_at``), the ``current_games`` version built from it and the
+    manifest of the team-game partitions. New rows are those at or after
+    that position; re-reading the boundary is harmless because merging by
+    version is idempotent.
 
+    The team-game table is stored in (season, league bucket) partitions.
     Only league-seasons touched by a winning delivery (or by the delivery it
-    replaces) are rebuilt, with the full team-game operators; the other
-    league-seasons' rows are carried over unchanged. A rerun after a stop
-    starts again from the recorded versions, so it makes the same decisions.
+    replaces) are rebuilt, with the full team-game operators; only their
+    partitions are rewritten, into a new parts version, together with the
+    untouched league-seasons that share them. Every other partition stays
+    where it is and the new manifest points to it. Nothing is overwritten,
+    so a stop at any point leaves the last committed state readable, and a
+    rerun starts again from the recorded versions.
     Without a state the whole feed is applied.
     """
     state = _stored_state(store)
     if state is None:
-        new_rows = feed
-        base_current, base_team_games = None, None
-        applied_to = None
+        new_rows, base_current, applied_to = feed, None, None
     else:
         new_rows = feed.where(F.col("updated_at") >= F.lit(state["applied_to"]))
         base_current = store.read("current_games", state["current_games_version"])
-        base_team_games = store.read("team_games", state["team_games_version"]).select(*TEAM_GAMES_COLUMNS)
         applied_to = state["applied_to"]
 
     classified = feed_ops.classify_feed(new_rows, leagues, teams).checkpoint()
@@ -174,8 +230,7 @@ def incremental_refresh(store: TableStore, feed: DataFrame, leagues: DataFrame,
     current = store.read("current_games", current_version)
 
     if base_current is None:
-        rebuilt_all = tg_ops.team_games(current)
-        team_games_version = store.write("team_games", rebuilt_all, partition_by=["season"])
+        manifest_version = _write_parts(store, tg_ops.team_games(current), keep=[])
     else:
         old = base_current.select("game_id", F.col("version").alias("_old_version"),
                                   F.col("league").alias("_old_league"), F.col("season").alias("_old_season"))
@@ -187,12 +242,19 @@ def incremental_refresh(store: TableStore, feed: DataFrame, leagues: DataFrame,
             .unionByName(winners.where(F.col("_old_league").isNotNull())
                          .select(F.col("_old_league").alias("league"), F.col("_old_season").alias("season")))
             .distinct()
+            .checkpoint()
         )
+        touched = {
+            (r["season"], r["league_bucket"])
+            for r in changed.select("season", league_bucket(F.col("league")).alias("league_bucket")).distinct().collect()
+        }
+        manifest = store.read(MANIFEST, state["manifest_version"]).collect()
+        keep = [(e["season"], e["league_bucket"], e["version"]) for e in manifest
+                if (e["season"], e["league_bucket"]) not in touched]
+        base = read_partitioned_team_games(store, state["manifest_version"])
+        neighbours = base.where(_pairs_filter(sorted(touched))).join(changed, on=LS, how="left_anti")
         rebuilt = tg_ops.team_games(current.join(changed, on=LS, how="left_semi"))
-        kept = base_team_games.join(changed, on=LS, how="left_anti")
-        team_games_version = store.write(
-            "team_games", kept.unionByName(rebuilt).select(*TEAM_GAMES_COLUMNS), partition_by=["season"]
-        )
+        manifest_version = _write_parts(store, neighbours.unionByName(rebuilt), keep=keep)
 
     position = classified.agg(F.max("updated_at")).first()[0]
     if applied_to is not None and (position is None or position < applied_to):
@@ -201,11 +263,11 @@ def incremental_refresh(store: TableStore, feed: DataFrame, leagues: DataFrame,
     store.write(
         "refresh_state",
         store.spark.createDataFrame(
-            [(position, current_version, team_games_version, state_version)],
-            "applied_to timestamp, current_games_version int, team_games_version int, applied_at_version int",
+            [(position, current_version, manifest_version, state_version)],
+            "applied_to timestamp, current_games_version int, manifest_version int, applied_at_version int",
         ),
     )
-    result = store.read("team_games", team_games_version).select(*TEAM_GAMES_COLUMNS)
+    result = read_partitioned_team_games(store, manifest_version)
     assert_unique(result.select(*tg_ops.ROW_KEY), tg_ops.ROW_KEY, "team_games")
     return result
 
