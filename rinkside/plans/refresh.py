@@ -147,9 +147,18 @@ def league_bucket(league: Column) -> Column:
     return F.pmod(F.xxhash64(league), F.lit(LEAGUE_BUCKETS)).cast("int")
 
 
+def partition_key(season: Column, bucket: Column) -> Column:
+    """One text key per (season, league bucket) partition."""
+    return F.concat_ws("#", season, bucket.cast("string"))
+
+
 def _pairs_filter(pairs) -> Column:
-    terms = [(F.col("season") == season) & (F.col("league_bucket") == bucket) for season, bucket in pairs]
-    return reduce(lambda a, b: a | b, terms, F.lit(False))
+    """Rows of the given (season, bucket) partitions: one IN over partition columns only,
+    planned as a hash-set lookup and used for partition pruning."""
+    keys = sorted({f"{season}#{bucket}" for season, bucket in pairs})
+    if not keys:
+        return F.lit(False)
+    return partition_key(F.col("season"), F.col("league_bucket")).isin(*keys)
 
 
 def read_partitioned_team_games(store: TableStore, manifest_version: int) -> DataFrame:
