@@ -70,7 +70,8 @@ def ingest_feed(store: TableStore, feed: DataFrame, leagues: DataFrame, teams: D
 def build_team_games(store: TableStore, current: DataFrame | None = None) -> DataFrame:
     """Write ``team_games`` from the stored current games; fail on a repeated key."""
     current = store.read("current_games") if current is None else current
-    version = store.write("team_games", tg_ops.team_games(current), partition_by=["season"])
+    rows = tg_ops.team_games(current).hint("rebalance", "season")
+    version = store.write("team_games", rows, partition_by=["season"])
     written = store.read("team_games", version).select(*TEAM_GAMES_COLUMNS)
     assert_unique(written.select(*tg_ops.ROW_KEY), tg_ops.ROW_KEY, "team_games")
     return written
@@ -185,13 +186,19 @@ def _write_parts(store: TableStore, rows: DataFrame, keep: list[tuple]) -> int:
     """Write ``rows`` as a new parts version and a manifest naming it.
 
     ``keep`` lists (season, bucket, version) entries carried over unchanged.
+    The ``rebalance`` hint lets adaptive execution split a large partition
+    over several tasks and merge small ones, so the partitioned write makes
+    neither one huge file nor thousands of tiny ones.
     """
-    rows = rows.withColumn("league_bucket", league_bucket(F.col("league"))).checkpoint()
-    written = [(r["season"], r["league_bucket"]) for r in rows.select("season", "league_bucket").distinct().collect()]
-    entries = list(keep)
-    if written:
-        version = store.write(PARTS, rows, partition_by=["season", "league_bucket"])
-        entries += [(season, bucket, version) for season, bucket in written]
+    rows = rows.withColumn("league_bucket", league_bucket(F.col("league")))
+    schema = rows.schema
+    version = store.write(PARTS, rows.hint("rebalance", "season", "league_bucket"),
+                          partition_by=["season", "league_bucket"])
+    written = (
+        store.spark.read.schema(schema).parquet(store.version_dir(PARTS, version))
+        .select("season", "league_bucket").distinct().collect()
+    )
+    entries = list(keep) + [(r["season"], r["league_bucket"], version) for r in written]
     manifest = store.spark.createDataFrame(entries, "season string, league_bucket int, version int")
     return store.write(MANIFEST, manifest.coalesce(1))
 
