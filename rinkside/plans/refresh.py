@@ -70,7 +70,7 @@ def ingest_feed(store: TableStore, feed: DataFrame, leagues: DataFrame, teams: D
 def build_team_games(store: TableStore, current: DataFrame | None = None) -> DataFrame:
     """Write ``team_games`` from the stored current games; fail on a repeated key."""
     current = store.read("current_games") if current is None else current
-    rows = tg_ops.team_games(current).hint("rebalance", "season")
+    rows = tg_ops.team_games(current)
     version = store.write("team_games", rows, partition_by=["season"])
     written = store.read("team_games", version).select(*TEAM_GAMES_COLUMNS)
     assert_unique(written.select(*tg_ops.ROW_KEY), tg_ops.ROW_KEY, "team_games")
