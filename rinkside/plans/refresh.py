@@ -275,17 +275,39 @@ def incremental_refresh(store: TableStore, feed: DataFrame, leagues: DataFrame,
     position = classified.agg(F.max("updated_at")).first()[0]
     if applied_to is not None and (position is None or position < applied_to):
         position = applied_to
+    _record_state(store, position, current_version, manifest_version)
+    result = read_partitioned_team_games(store, manifest_version)
+    assert_unique(result.select(*tg_ops.ROW_KEY), tg_ops.ROW_KEY, "team_games")
+    return result
+
+
+def _record_state(store: TableStore, applied_to, current_version: int, manifest_version: int) -> None:
     state_version = (store.latest_version("refresh_state") or 0) + 1
     store.write(
         "refresh_state",
         store.spark.createDataFrame(
-            [(position, current_version, manifest_version, state_version)],
+            [(applied_to, current_version, manifest_version, state_version)],
             "applied_to timestamp, current_games_version int, manifest_version int, applied_at_version int",
         ),
     )
-    result = read_partitioned_team_games(store, manifest_version)
-    assert_unique(result.select(*tg_ops.ROW_KEY), tg_ops.ROW_KEY, "team_games")
-    return result
+
+
+def compact_team_games(store: TableStore) -> DataFrame:
+    """Rewrite the incrementally refreshed team-game table as one parts version.
+
+    Refreshes leave each partition in the version that last wrote it, so
+    after many refreshes a read unions many versions and small files.
+    Compaction writes every partition once into a new version with a
+    manifest naming only it, and records that manifest in the refresh state.
+    The older versions stay where they are.
+    """
+    state = _stored_state(store)
+    if state is None:
+        raise ValueError("nothing to compact: no incremental refresh has run on this store")
+    rows = read_partitioned_team_games(store, state["manifest_version"])
+    manifest_version = _write_parts(store, rows, keep=[])
+    _record_state(store, state["applied_to"], state["current_games_version"], manifest_version)
+    return read_partitioned_team_games(store, manifest_version)
 
 
 def ingest_game_feed_job(spark: SparkSession, data_dir: str) -> DataFrame:
