@@ -91,3 +91,21 @@ def test_heat_bins_frame(spark):
     assert sorted((r.value, r.heat_bin) for r in comparison.heat_bins(cells).collect() if r.value) == [
         (1.0, 1), (2.0, 3), (3.0, 5)
     ]
+
+
+def test_team_profile_overview_agrees_with_its_sections(spark, small_dir):
+    from rinkside.operators import teams
+    from rinkside.plans import jobs
+
+    sections = teams.team_profile(
+        jobs.team_games(spark, small_dir), jobs.team_season_metrics(spark, small_dir),
+        jobs.head_to_head_job(spark, small_dir), jobs.team_current_metrics_job(spark, small_dir),
+    )
+    overview = {r.team: r for r in teams.team_profile_overview(sections).collect()}
+    history = sections["season_history"].collect()
+    assert set(overview) >= {r.team for r in history}
+    for team, row in overview.items():
+        own = [h for h in history if h.team == team]
+        assert row.seasons == (len(own) or None)
+        positions = [h.table_position for h in own if h.table_position is not None]
+        assert row.best_position == (min(positions) if positions else None)
