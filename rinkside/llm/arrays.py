@@ -116,3 +116,20 @@ def sliding_min(values: np.ndarray, width: int) -> np.ndarray:
         size *= 2
     rest = width - size
     return np.minimum(values[: len(values) - rest], values[rest:]) if rest else values
+
+
+def hashed_ngrams(raw: np.ndarray, offsets: np.ndarray, order: int, dims: int) -> np.ndarray:
+    """Count the byte n-grams of each text in ``dims`` hashed cells: a (texts, dims) matrix."""
+    texts = len(offsets) - 1
+    if len(raw) < order:
+        return np.zeros((texts, dims), np.float32)
+    codes = np.zeros(len(raw) - order + 1, np.uint32)
+    for step in range(order):
+        codes *= np.uint32(0x01000193)
+        codes += raw[step : len(codes) + step]
+    codes *= np.uint32(0x9E3779B1)
+    codes >>= np.uint32(32 - int(dims).bit_length() + 1)
+    owner = np.repeat(np.arange(texts), np.diff(offsets))
+    cells = owner[: len(codes)] * dims + codes
+    inside = owner[: len(codes)] == owner[order - 1 :]
+    return np.bincount(cells[inside], minlength=texts * dims).reshape(texts, dims).astype(np.float32)
