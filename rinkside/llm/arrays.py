@@ -25,14 +25,14 @@ ASCII_LOWER[ord("A") : ord("Z") + 1] += 32
 
 
 def text_slices(column: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """Cut a string column into runs of whole texts of about ``limit`` bytes.
+    """Cut a string or binary column into runs of whole texts of about ``limit`` bytes.
 
     Yields (first row, bytes, offsets): text ``i`` of the run is
     ``bytes[offsets[i]:offsets[i + 1]]``. Nulls are empty texts.
     """
+    column = column.cast(pa.large_binary())
     if column.null_count:
-        column = column.fill_null("")
-    column = column.cast(pa.large_string())
+        column = column.fill_null(b"")
     rows = len(column)
     if not rows:
         return

@@ -38,6 +38,28 @@ def map_texts(rows: DataFrame, fields: str, function: Callable[..., dict], extra
     return rows.select(*keep, F.col("text").cast("string").alias("text")).mapInArrow(run, schema)
 
 
+def explode_texts(rows: DataFrame, fields: str, function: Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, dict]]) -> DataFrame:
+    """Turn each ``text`` into any number of rows.
+
+    ``function(bytes, offsets)`` returns, for every new row, the index of its
+    text and the ``fields``. All other columns are kept.
+    """
+    keep = [c for c in rows.columns if c != "text"]
+    added = StructType.fromDDL(fields)
+    schema = StructType([*rows.select(*keep).schema.fields, *added.fields])
+    arrow_schema = to_arrow_schema(schema)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first, raw, offsets in text_slices(batch.column(len(keep))):
+                source, found = function(raw, offsets)
+                kept = [batch.column(i).take(pa.array(first + source)) for i in range(len(keep))]
+                made = [pa.array(found[f.name], type=arrow_schema.field(f.name).type) for f in added.fields]
+                yield pa.RecordBatch.from_arrays([*kept, *made], schema=arrow_schema)
+
+    return rows.select(*keep, F.col("text").alias("text")).mapInArrow(run, schema)
+
+
 def labelled_sample(documents: DataFrame, labels: DataFrame, label: str, limit: int) -> DataFrame:
     """(label, text) of at most ``limit`` labelled documents, drawn by a hash of the id.
 
