@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rinkside.llm.arrays import SpanHash, words
-from rinkside.llm.repeats import SEGMENT, covered, repeated_segments, repeated_windows, segments, spans_by_document
+from rinkside.llm.repeats import SEGMENT, covered, repeated_segments, repeated_windows, segments, spans_by_document, unpack
 from rinkside.llm.storage import saved, table
 from rinkside.llm.texts import explode_texts
 
@@ -47,7 +47,7 @@ def _boundary_windows(width: int):
             for doc_id, text, blocks in zip(frame["doc_id"], frame["text"], frame["blocks"], strict=True):
                 raw = np.frombuffer(text.encode(), np.uint8)
                 sequence, _ = _word_sequence(raw, np.array([0, len(raw)]))
-                start = np.concatenate([np.arange(b["start"], b["start"] + b["n"]) for b in blocks])
+                start = np.concatenate([np.arange(at, at + n) for at, n in zip(*unpack(blocks), strict=True)])
                 yield pd.DataFrame({"doc_id": doc_id, "start": start, "whole": sequence.spans(start, start + width).view(np.int64)})
 
     return expand
@@ -63,12 +63,12 @@ def duplicate_factors(documents: DataFrame, width: int = WINDOW_WORDS) -> DataFr
     return spans_by_document(blocks.where("repeated").select("doc_id", "start", "n").unionByName(ends), "factors")
 
 
-def remove_repeated_passages(documents: DataFrame, width: int = WINDOW_WORDS) -> DataFrame:
+def remove_repeated_passages(documents: DataFrame, width: int = WINDOW_WORDS, with_text: bool = True) -> DataFrame:
     """Cut every word that lies in ``width`` words which a document of smaller id also holds.
 
     Takes (doc_id, text) and returns doc_id, n_words, n_removed, kept_sha256
-    and kept_text, the kept words joined by single spaces. Windows are judged
-    on the input. Null texts have no words. Rows without an id are compared
+    and, ``with_text``, kept_text, the kept words joined by single spaces.
+    Windows are judged on the input. Null texts have no words. Rows without an id are compared
     with nothing and stay whole; rows that share an id are one document, and
     do not repeat each other.
     """
@@ -83,7 +83,7 @@ def remove_repeated_passages(documents: DataFrame, width: int = WINDOW_WORDS) ->
                 starts, ends, _ = words(raw, np.array([0, len(raw)]))
                 gone = covered(factors, width, len(starts))
                 kept = b" ".join(found[i:j] for i, j in zip(starts[~gone], ends[~gone], strict=True))
-                rows.append((len(starts), int(gone.sum()), hashlib.sha256(kept).hexdigest(), kept.decode()))
+                rows.append((len(starts), int(gone.sum()), hashlib.sha256(kept).hexdigest(), kept.decode() if with_text else None))
             done = pd.DataFrame(rows, columns=["n_words", "n_removed", "kept_sha256", "kept_text"])
             done.insert(0, "doc_id", frame["doc_id"].to_numpy())
             yield done
@@ -95,4 +95,4 @@ def remove_repeated_passages(documents: DataFrame, width: int = WINDOW_WORDS) ->
 
 def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of all ``documents`` without passages of fifty words that repeat earlier ones."""
-    return remove_repeated_passages(table(spark, data_dir, "documents")).drop("kept_text")
+    return remove_repeated_passages(table(spark, data_dir, "documents"), with_text=False).drop("kept_text")

@@ -1,7 +1,7 @@
 """Windows of a text that occur again, found without comparing all windows.
 
 The windows of a text are cut into segments of neighbours that share an
-anchor: the smallest fingerprint of a short piece inside the window. Equal
+anchor: the first piece of smallest fingerprint inside the window. Equal
 windows have equal anchors wherever they stand, so only segments of a repeated
 anchor can hold a repeated window. A segment whose whole text occurs again is
 repeated as one; what is left lies at the ends of repeated passages and is
@@ -33,11 +33,13 @@ def segments(sequence: SpanHash, offsets: np.ndarray, width: int, piece: int) ->
     length = int(offsets[-1])
     if length < width:
         return np.zeros(0, np.int64), {name: np.zeros(0, np.int64) for name in ("start", "n", "anchor", "whole")}
-    anchor = sliding_min(sequence.windows(piece), width - piece + 1)
+    pieces = sequence.windows(piece)
+    anchor = sliding_min(pieces, width - piece + 1)
     owner = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
     inside = owner[: len(anchor)] == owner[width - 1 :]
     new = np.ones(len(anchor) + 1, bool)
     new[1:-1] = (anchor[1:] != anchor[:-1]) | (inside[1:] != inside[:-1]) | (owner[1 : len(anchor)] != owner[: len(anchor) - 1])
+    new[1:-1] |= anchor[:-1] == pieces[: len(anchor) - 1]  # the anchor left the window and an equal one took over
     edges = np.flatnonzero(new)
     start, end = edges[:-1], edges[1:]
     kept = inside[start]
@@ -76,15 +78,19 @@ def repeated_windows(found: DataFrame, earlier: bool) -> DataFrame:
 
 
 def spans_by_document(found: DataFrame, name: str) -> DataFrame:
-    """(doc_id, name): the (start, n) of each document in one array."""
-    return found.groupBy("doc_id").agg(F.collect_list(F.struct("start", "n")).alias(name))
+    """(doc_id, name): the spans (start, n) of each document in one array of numbers start * 2**32 + n."""
+    span = F.shiftleft(F.col("start").cast("bigint"), 32) + F.col("n")
+    return found.groupBy("doc_id").agg(F.collect_list(span).alias(name))
 
 
-def covered(spans: list[dict] | None, width: int, length: int) -> np.ndarray:
+def unpack(spans: np.ndarray | None) -> tuple[np.ndarray, np.ndarray]:
+    """Starts and lengths of packed spans; none for null."""
+    spans = np.zeros(0, np.int64) if spans is None else np.asarray(spans, np.int64)
+    return spans >> 32, spans & 0xFFFFFFFF
+
+
+def covered(spans: np.ndarray | None, width: int, length: int) -> np.ndarray:
     """Which of ``length`` symbols lie in a window that begins in one of the spans."""
-    change = np.zeros(length + 1, np.int64)
-    if spans is not None and len(spans):
-        start = np.array([s["start"] for s in spans])
-        np.add.at(change, start, 1)
-        np.add.at(change, start + np.array([s["n"] for s in spans]) + width - 1, -1)
-    return np.cumsum(change[:-1]) > 0
+    start, n = unpack(spans)
+    change = np.bincount(start, minlength=length + 1) - np.bincount(start + n + width - 1, minlength=length + 1)
+    return np.cumsum(change[:length]) > 0
