@@ -28,8 +28,8 @@ from rinkside.llm.storage import saved, table
 from rinkside.llm.texts import map_texts
 
 BANDS, BAND_ROWS = 32, 4  # at a similarity of 0.8 a pair misses all bands once in 20 million
-HASHES = BANDS * BAND_ROWS
-BATCH = 32
+HASHES = 512  # the first of them make the bands; all are compared by their last byte
+BATCH = 64
 MISS = 1e-6
 _FACTORS = mixed(np.arange(1, HASHES + 1)).astype(np.uint32) | np.uint32(1)
 _OFFSETS = mixed(np.arange(1001, HASHES + 1001)).astype(np.uint32)
@@ -64,16 +64,19 @@ def _signatures(width: int):
         n = np.diff(at)
         full = np.flatnonzero(n)
         begin = at[:-1][full]
-        signature = np.zeros((len(n), HASHES), np.uint32)
+        bands, sketch = np.zeros((len(n), BANDS * BAND_ROWS), np.uint32), np.zeros((len(n), HASHES), np.uint8)
         if len(full):
             short = (hashes >> np.uint64(32)).astype(np.uint32)
             for k in range(HASHES):
-                signature[full, k] = np.minimum.reduceat(short * _FACTORS[k] + _OFFSETS[k], begin)
+                least = np.minimum.reduceat(short * _FACTORS[k] + _OFFSETS[k], begin)
+                sketch[full, k] = least * np.uint32(0x9E3779B1) >> np.uint32(24)
+                if k < bands.shape[1]:
+                    bands[full, k] = least
         prints = np.zeros((2, len(n)), np.int64)
         if len(full):
             prints[0, full] = np.add.reduceat(hashes, begin).view(np.int64)
             prints[1, full] = np.add.reduceat(mixed(hashes), begin).view(np.int64)
-        return {"n_shingles": n, "f1": prints[0], "f2": prints[1], "signature": [row.tobytes() for row in signature]}
+        return {"n_shingles": n, "f1": prints[0], "f2": prints[1], "bands": [row.tobytes() for row in bands], "sketch": [row.tobytes() for row in sketch]}
 
     return sign
 
@@ -82,7 +85,7 @@ def _buckets(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """(node, bucket): one bucket for each band of a signature."""
     for frame in frames:
         if len(frame):
-            rows = np.stack([np.frombuffer(s, np.uint32) for s in frame["signature"]]).reshape(-1, BANDS, BAND_ROWS)
+            rows = np.stack([np.frombuffer(s, np.uint32) for s in frame["bands"]]).reshape(-1, BANDS, BAND_ROWS)
             bucket = np.broadcast_to(np.arange(BANDS, dtype=np.uint64), rows.shape[:2])
             for k in range(BAND_ROWS):
                 bucket = mixed(bucket * np.uint64(0x9E3779B97F4A7C15) + rows[:, :, k])
@@ -90,7 +93,7 @@ def _buckets(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def fewest_matches(similarity: float, miss: float = MISS) -> list[int]:
-    """How many of the first 32, 64, ... hash values must agree for a pair to go on.
+    """How many of the first 64, 128, ... hash values must agree for a pair to go on.
 
     With a uniform prior, the chance that the similarity is at least s after m
     of n values agreed is that of at most m successes in n + 1 draws at s.
@@ -112,9 +115,9 @@ def _likely(limits: list[int]):
         for frame in frames:
             agreed = np.zeros(len(frame), np.int64)
             for k, limit in enumerate(limits):
-                batch = slice(k * BATCH * 4, (k + 1) * BATCH * 4)
+                batch = slice(k * BATCH, (k + 1) * BATCH)
                 left, right = (
-                    np.frombuffer(b"".join(s[batch] for s in frame[side]), np.uint32).reshape(-1, BATCH) for side in ("sa", "sb")
+                    np.frombuffer(b"".join(s[batch] for s in frame[side]), np.uint8).reshape(-1, BATCH) for side in ("sa", "sb")
                 )
                 agreed += (left == right).sum(1)
                 frame, agreed = frame[agreed >= limit], agreed[agreed >= limit]
@@ -154,15 +157,15 @@ def near_duplicates(documents: DataFrame, width: int = 2, percent: int = 80) ->
     words are linked with nothing. Rows that share an id are one document, and
     a row without an id is linked only if its set equals another's.
     """
-    signed = saved(map_texts(documents.select("doc_id", "text"), "n_shingles bigint, f1 bigint, f2 bigint, signature binary", _signatures(width)), "signatures")
+    signed = saved(map_texts(documents.select("doc_id", "text"), "n_shingles bigint, f1 bigint, f2 bigint, bands binary, sketch binary", _signatures(width)), "signatures")
     classes = signed.where("n_shingles > 0").groupBy("f1", "f2").agg(F.min("doc_id").alias("node"))
     classes = saved(classes, "classes")
     heads = signed.join(classes.where("node IS NOT NULL").select(F.col("node").alias("doc_id")).distinct(), "doc_id", "left_semi")
-    heads = saved(heads.where("n_shingles > 0").dropDuplicates(["doc_id"]).select(F.col("doc_id").alias("node"), "signature"), "class-heads")
+    heads = saved(heads.where("n_shingles > 0").dropDuplicates(["doc_id"]).select(F.col("doc_id").alias("node"), "bands", "sketch"), "class-heads")
     labels = _label(heads, documents.select("doc_id", "text"), width, percent)
 
     found = (
-        signed.drop("signature")
+        signed.drop("bands", "sketch")
         .join(classes, ["f1", "f2"], "left")
         .join(labels, "node", "left")
         .withColumn("component_id", F.when(F.col("n_shingles") > 0, F.coalesce("label", "node")).otherwise(F.col("doc_id")))
@@ -174,7 +177,7 @@ def _label(heads: DataFrame, texts: DataFrame, width: int, percent: int) -> Data
     """Compare bucket members round by round; returns (node, label) of all linked heads."""
     spark = heads.sparkSession
     limits = fewest_matches(percent / 100)
-    members = heads.mapInPandas(_buckets, "node bigint, bucket bigint")
+    members = heads.select("node", "bands").mapInPandas(_buckets, "node bigint, bucket bigint")
     members = saved(members, "bucket-members")
     members = saved(members.join(members.groupBy("bucket").count().where("count > 1").select("bucket"), "bucket"), "bucket-members")
     labels = spark.createDataFrame([], "node bigint, label bigint")
@@ -197,7 +200,7 @@ def _label(heads: DataFrame, texts: DataFrame, width: int, percent: int) -> Data
             .select(F.least("node", "pivot").alias("a"), F.greatest("node", "pivot").alias("b"))
             .distinct()
         )
-        likely = saved(_both(pairs, heads, ("sa", "sb")).mapInPandas(_likely(limits), "a bigint, b bigint"), "likely-pairs")
+        likely = saved(_both(pairs, heads.select("node", "sketch"), ("sa", "sb")).mapInPandas(_likely(limits), "a bigint, b bigint"), "likely-pairs")
         needed = likely.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
         sets = map_texts(texts.join(needed, "doc_id", "left_semi"), "hashes binary", _stored_sets(width)).dropDuplicates(["doc_id"])
         new = saved(_both(likely, saved(sets, "shingle-sets"), ("ha", "hb")).mapInPandas(_linked(percent), "a bigint, b bigint"), "verified-links")
