@@ -111,17 +111,20 @@ def _sorted_out(raw, start, n, at, symbol, common, reach) -> tuple[np.ndarray, n
 def _settle(width: int):
     """Judge the windows of blocks that come sorted by anchor.
 
-    Yields spans (start, n) that occur again, and, for anchors that may go on
-    in another task or are too large for one chunk, a fingerprint for each
-    window instead.
+    Yields spans (start, n) that occur again. For anchors that may go on in
+    another task or are too large for one chunk, a fingerprint of each different
+    window comes on top, to be compared over all tasks.
     """
 
-    def fingerprints(rows: pd.DataFrame) -> pd.DataFrame:
-        out = []
-        for doc_id, start, block in zip(rows["doc_id"], rows["start"], rows["block"], strict=True):
-            whole = SpanHash(np.frombuffer(block, np.uint8)).windows(width).view(np.int64)
-            out.append(pd.DataFrame({"doc_id": doc_id, "start": start + np.arange(len(whole)), "n": 1, "whole": whole}))
-        return pd.concat(out)
+    def shared_by_tasks(rows: pd.DataFrame) -> pd.DataFrame:
+        """What occurs again here, and one fingerprint for each different window."""
+        sizes = rows["block"].str.len().to_numpy() - width + 1
+        windows = [SpanHash(np.frombuffer(block, np.uint8)).windows(width).view(np.int64) for block in rows["block"]]
+        whole, first = np.unique(np.concatenate(windows), return_index=True)
+        row = np.searchsorted(np.cumsum(sizes), first, side="right")
+        start = rows["start"].to_numpy()[row] + first - (np.cumsum(sizes) - sizes)[row]
+        one = pd.DataFrame({"doc_id": rows["doc_id"].to_numpy()[row], "start": start, "n": 1, "whole": whole})
+        return pd.concat([spans(rows).astype({"whole": "Int64"}), one.astype({"whole": "Int64"})])
 
     def spans(rows: pd.DataFrame) -> pd.DataFrame:
         block, start = windows_again(rows["block"].to_list(), width)
@@ -139,19 +142,19 @@ def _settle(width: int):
             if shared is None and len(frame):
                 shared = frame["anchor"].iloc[0]
             if (frame["anchor"] == shared).any():
-                yield fingerprints(frame[frame["anchor"] == shared])
+                yield shared_by_tasks(frame[frame["anchor"] == shared])
             held = pd.concat([held, frame[frame["anchor"] != shared]], ignore_index=True)
             if len(held) and held["block"].str.len().sum() >= CHUNK_BYTES:
                 last = held["anchor"] == held["anchor"].iloc[-1]
                 if last.all():
                     shared = held["anchor"].iloc[-1]
-                    yield fingerprints(held)
+                    yield shared_by_tasks(held)
                 else:
                     yield spans(held[~last])
                 held = held[last & (held["anchor"] != shared)]
         if len(held):
             last = held["anchor"] == held["anchor"].iloc[-1]
-            yield fingerprints(held[last])
+            yield shared_by_tasks(held[last])
             if not last.all():
                 yield spans(held[~last])
 
