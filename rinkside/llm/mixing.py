@@ -124,8 +124,8 @@ def mixed(documents: DataFrame, weights: dict[str, float] = LANGUAGE_WEIGHTS) ->
     """``documents`` with rows repeated so that languages have their target weights; none is lost."""
     numbered = saved(documents.withColumn("_row", F.monotonically_increasing_id()), "numbered")
     rates = mixed_rates(numbered.select("_row", "doc_id", "text"), language_labels(documents), weights, least=1.0)
-    more = rates.where("copies > 1").select("_row", "copies")
-    copies = F.explode(F.sequence(F.lit(1), F.coalesce("copies", F.lit(1))))
+    more = rates.where("copies > 1").select("_row", F.col("copies").alias("_copies"))
+    copies = F.explode(F.sequence(F.lit(1), F.coalesce("_copies", F.lit(1))))
     return numbered.join(more, "_row", "left").withColumn("_copy", copies).select(*documents.columns)
 
 

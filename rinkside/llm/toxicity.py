@@ -216,8 +216,8 @@ def _labelled(documents: DataFrame, labels: DataFrame) -> DataFrame:
 def without_toxic(documents: DataFrame, labels: DataFrame) -> DataFrame:
     """The documents, with all their columns, that score below 0.5."""
     weights, bias = train(_labelled(documents, labels))
-    kept = documents.withColumn("_text", F.col("text"))
-    return score(kept, weights, bias).where("score < 0.5").withColumnRenamed("_text", "text").select(*documents.columns)
+    scored = score(documents.select(F.struct("*").alias("document"), "text"), weights, bias)
+    return scored.where("score < 0.5").select("document.*")
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
