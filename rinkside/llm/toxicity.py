@@ -22,7 +22,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rinkside.llm.arrays import text_slices
+from rinkside.llm.arrays import IS_SPACE, text_slices
 from rinkside.llm.storage import table
 from rinkside.llm.texts import held_out_fold, labelled_sample, map_texts
 
@@ -30,7 +30,7 @@ TRAINING_ROWS = 4000
 LANDMARKS = 160
 STARTS = 8  # a passage holds the subsequences that begin at this many successive letters
 REACH = 7  # and each of them spans at most this many letters
-DECAY = 0.6
+DECAY = 0.7
 
 #: Letter codes 1 to 26; digits and signs that stand in for letters count as those.
 _LETTERS = np.zeros(256, np.int32)
@@ -40,6 +40,12 @@ for _sign, _letter in {"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t
 _LETTERS[128:] = 27 + np.arange(128) % 5
 
 
+def _readable(raw: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The texts without signs between the letters; spaces stay."""
+    kept = (_LETTERS[raw] > 0) | IS_SPACE[raw]
+    return raw[kept], np.concatenate([[0], np.cumsum(kept)])[offsets]
+
+
 def _letters(raw: np.ndarray) -> np.ndarray:
     """Letter codes, with room after the end for the longest subsequence."""
     return np.concatenate([_LETTERS[raw], np.zeros(REACH, np.int32)])
@@ -168,7 +174,7 @@ def train(labelled: DataFrame, rounds: int = 3) -> tuple[np.ndarray, float]:
     values, vectors = np.linalg.eigh(kernel.marks @ kernel.marks.T)
     whiten = vectors / np.sqrt(np.maximum(values, 1e-3))  # Nystroem map of the landmark kernel
     weights[kernel.codes] = kernel.marks.sum(0)
-    slices = list(text_slices(rows["text"].combine_chunks()))
+    slices = [(first, *_readable(*texts)) for first, *texts in text_slices(rows["text"].combine_chunks())]
 
     def worst(weights: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Highest score of each text, its passage in landmark space, and which texts have any."""
@@ -192,8 +198,9 @@ def train(labelled: DataFrame, rounds: int = 3) -> tuple[np.ndarray, float]:
         weights[kernel.codes] = whiten @ _support_vectors(examples, answers)[0] @ kernel.marks
     best = worst(weights)[0]
     low, high = np.quantile(best[~toxic], 0.99), np.quantile(best[toxic], 0.5)
-    scale = 2 / max(high - low, 1e-3)  # -1 at the worst harmless texts, 1 at an ordinary toxic one
-    return (weights * scale).astype(np.float32), -scale * (high + low) / 2
+    scale = 2 / max(high - low, 1e-3)
+    edge = low + 0.35 * (high - low)  # between the worst harmless texts and an ordinary toxic one
+    return (weights * scale).astype(np.float32), -scale * edge
 
 
 def score(documents: DataFrame, weights: np.ndarray, bias: float) -> DataFrame:
@@ -204,7 +211,7 @@ def score(documents: DataFrame, weights: np.ndarray, bias: float) -> DataFrame:
     model = documents.sparkSession.sparkContext.broadcast(weights)
 
     def judge(raw: np.ndarray, offsets: np.ndarray) -> dict:
-        return {"score": 1 / (1 + np.exp(-3 * (_worst(raw, offsets, model.value)[0] + bias)))}
+        return {"score": 1 / (1 + np.exp(-3 * (_worst(*_readable(raw, offsets), model.value)[0] + bias)))}
 
     return map_texts(documents, "score double", judge)
 
