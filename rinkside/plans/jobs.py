@@ -23,6 +23,7 @@ from rinkside.operators import team_games as tg_ops
 from rinkside.operators import teams as teams_ops
 from rinkside.plans.refresh import stored_table
 from rinkside.sources.feed import load_feed_tables
+from rinkside.sources.store import TableStore, new_run_dir
 
 
 def current_games(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,9 +42,11 @@ def team_season_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feed_validation_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every invalid feed delivery with the first rule it breaks."""
+    """Write every invalid delivery, with the first rule it breaks, to a quarantine table and return it."""
     t = load_feed_tables(spark, data_dir)
-    return feed_ops.feed_validation(t.game_feed, t.leagues, t.teams)
+    store = TableStore(spark, new_run_dir(spark, "feed-validation"))
+    store.write("quarantine", feed_ops.feed_validation(t.game_feed, t.leagues, t.teams))
+    return store.read("quarantine")
 
 
 def score_corrections_job(spark: SparkSession, data_dir: str) -> DataFrame:
