@@ -10,6 +10,10 @@ Only components matter, not every link: in each round a few pivots of a
 bucket meet the members that are not yet in their component, then leave the
 bucket. A bucket closes when its members are connected or compared, so a group
 of thousands of copies costs a few comparisons each instead of all pairs.
+After the first round, the shingles that only one of the remaining documents
+holds bound how similar it can be to any other. Texts that share a long passage
+but fall short of the threshold are told apart by that, not pair by pair. What
+then remains of large buckets is compared block against block.
 """
 
 from __future__ import annotations
@@ -31,6 +35,8 @@ BANDS, BAND_ROWS = 32, 4  # at a similarity of 0.8 a pair misses all bands once
 HASHES = 512  # the first of them make the bands; all are compared by their last byte
 BATCH = 64
 MISS = 1e-6
+CROWD = 64  # buckets with more members left after the first round are compared in blocks
+BLOCK_ROWS, BLOCK_SHINGLES = 512, 250_000
 _FACTORS = mixed(np.arange(1, HASHES + 1)).astype(np.uint32) | np.uint32(1)
 _OFFSETS = mixed(np.arange(1001, HASHES + 1001)).astype(np.uint32)
 
@@ -76,20 +82,18 @@ def _signatures(width: int):
         if len(full):
             prints[0, full] = np.add.reduceat(hashes, begin).view(np.int64)
             prints[1, full] = np.add.reduceat(mixed(hashes), begin).view(np.int64)
-        return {"n_shingles": n, "f1": prints[0], "f2": prints[1], "bands": [row.tobytes() for row in bands], "sketch": [row.tobytes() for row in sketch]}
+        return {"n_shingles": n, "f1": prints[0], "f2": prints[1], "buckets": list(_buckets(bands)), "sketch": [row.tobytes() for row in sketch]}
 
     return sign
 
 
-def _buckets(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """(node, bucket): one bucket for each band of a signature."""
-    for frame in frames:
-        if len(frame):
-            rows = np.stack([np.frombuffer(s, np.uint32) for s in frame["bands"]]).reshape(-1, BANDS, BAND_ROWS)
-            bucket = np.broadcast_to(np.arange(BANDS, dtype=np.uint64), rows.shape[:2])
-            for k in range(BAND_ROWS):
-                bucket = mixed(bucket * np.uint64(0x9E3779B97F4A7C15) + rows[:, :, k])
-            yield pd.DataFrame({"node": np.repeat(frame["node"].to_numpy(), BANDS), "bucket": bucket.ravel().view(np.int64)})
+def _buckets(least: np.ndarray) -> np.ndarray:
+    """One bucket for each band of each signature."""
+    rows = least.reshape(-1, BANDS, BAND_ROWS)
+    bucket = np.broadcast_to(np.arange(BANDS, dtype=np.uint64), rows.shape[:2])
+    for k in range(BAND_ROWS):
+        bucket = mixed(bucket * np.uint64(0x9E3779B97F4A7C15) + rows[:, :, k])
+    return bucket.view(np.int64)
 
 
 def fewest_matches(similarity: float, miss: float = MISS) -> list[int]:
@@ -157,15 +161,15 @@ def near_duplicates(documents: DataFrame, width: int = 2, percent: int = 80) ->
     words are linked with nothing. Rows that share an id are one document, and
     a row without an id is linked only if its set equals another's.
     """
-    signed = saved(map_texts(documents.select("doc_id", "text"), "n_shingles bigint, f1 bigint, f2 bigint, bands binary, sketch binary", _signatures(width)), "signatures")
+    signed = saved(map_texts(documents.select("doc_id", "text"), "n_shingles bigint, f1 bigint, f2 bigint, buckets array<bigint>, sketch binary", _signatures(width)), "signatures")
     classes = signed.where("n_shingles > 0").groupBy("f1", "f2").agg(F.min("doc_id").alias("node"))
     classes = saved(classes, "classes")
     heads = signed.join(classes.where("node IS NOT NULL").select(F.col("node").alias("doc_id")).distinct(), "doc_id", "left_semi")
-    heads = saved(heads.where("n_shingles > 0").dropDuplicates(["doc_id"]).select(F.col("doc_id").alias("node"), "bands", "sketch"), "class-heads")
+    heads = saved(heads.where("n_shingles > 0").dropDuplicates(["doc_id"]).select(F.col("doc_id").alias("node"), "buckets", "sketch"), "class-heads")
     labels = _label(heads, documents.select("doc_id", "text"), width, percent)
 
     found = (
-        signed.drop("bands", "sketch")
+        signed.drop("buckets", "sketch")
         .join(classes, ["f1", "f2"], "left")
         .join(labels, "node", "left")
         .withColumn("component_id", F.when(F.col("n_shingles") > 0, F.coalesce("label", "node")).otherwise(F.col("doc_id")))
@@ -177,40 +181,149 @@ def _label(heads: DataFrame, texts: DataFrame, width: int, percent: int) -> Data
     """Compare bucket members round by round; returns (node, label) of all linked heads."""
     spark = heads.sparkSession
     limits = fewest_matches(percent / 100)
-    members = heads.select("node", "bands").mapInPandas(_buckets, "node bigint, bucket bigint")
-    members = saved(members, "bucket-members")
-    members = saved(members.join(members.groupBy("bucket").count().where("count > 1").select("bucket"), "bucket"), "bucket-members")
+    members = saved(heads.select("node", "buckets").select("node", F.explode("buckets").alias("bucket")), "bucket-members")
+    members = members.join(members.groupBy("bucket").count().where("count > 1").select("bucket"), "bucket")
+    members = saved(members.withColumns({"size": F.lit(None).cast("bigint"), "own": F.lit(None).cast("bigint")}), "bucket-members")
     labels = spark.createDataFrame([], "node bigint, label bigint")
-    links, pivots = None, 1
+    links, sets, pivots = None, None, 1
     while True:
-        placed = members.join(labels, "node", "left").select("bucket", "node", F.coalesce("label", "node").alias("part"))
+        placed = members.join(labels, "node", "left").select("bucket", "node", "size", "own", F.coalesce("label", "node").alias("part"))
         draw = F.xxhash64("node", F.lit(pivots))
         state = placed.groupBy("bucket").agg(
-            F.count("*").alias("n"), F.min("part").alias("low"), F.max("part").alias("high"), F.min(F.struct(draw.alias("draw"), "node")).alias("first")
+            F.count("*").alias("n"),
+            F.min("part").alias("low"),
+            F.max("part").alias("high"),
+            F.sum("size").alias("volume"),
+            F.min("own").alias("least_own"),
+            F.min(F.struct("own", draw.alias("draw"), "node", "part")).alias("first"),
         )
-        placed = saved(placed.join(state.where("low <> high").select("bucket", "n", F.col("first.node").alias("first")), "bucket"), "open-buckets")
+        placed = placed.join(state.where("low <> high").select("bucket", "n", "volume", "least_own", "first"), "bucket")
+        placed = saved(placed.where(_may_link(percent, F.col("size") - F.col("own"), F.col("size") + F.col("least_own"))), "open-buckets")
         if placed.isEmpty():
             return labels
+        crowded = None
+        if sets is not None:
+            crowded = _linked_in_blocks(placed.where(F.col("n") > CROWD), heads, sets, limits, percent)
+            placed = placed.where(F.col("n") <= CROWD)
         chance: Column = F.pmod(draw, F.lit(1 << 30)) / float(1 << 30)
-        is_pivot = (F.col("node") == F.col("first")) | (chance < F.lit(pivots - 1) / F.col("n"))
-        chosen = placed.where(is_pivot).select("bucket", F.col("node").alias("pivot"), F.col("part").alias("pivot_part"))
+        is_pivot = (F.col("node") == F.col("first.node")) | (chance < F.lit(pivots - 1) / F.col("n"))
+        chosen = placed.where(is_pivot).select("bucket", *(F.col(c).alias(f"pivot_{c}") for c in ("node", "part", "size", "own")))
+        shared = F.least(F.col("size") - F.col("own"), F.col("pivot_size") - F.col("pivot_own"))
         pairs = (
             placed.join(chosen, "bucket")
-            .where("part <> pivot_part")
-            .select(F.least("node", "pivot").alias("a"), F.greatest("node", "pivot").alias("b"))
+            .where((F.col("part") != F.col("pivot_part")) & _may_link(percent, shared, F.col("size") + F.col("pivot_size") - shared))
+            .select(F.least("node", "pivot_node").alias("a"), F.greatest("node", "pivot_node").alias("b"))
             .distinct()
         )
         likely = saved(_both(pairs, heads.select("node", "sketch"), ("sa", "sb")).mapInPandas(_likely(limits), "a bigint, b bigint"), "likely-pairs")
-        needed = likely.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-        sets = map_texts(texts.join(needed, "doc_id", "left_semi"), "hashes binary", _stored_sets(width)).dropDuplicates(["doc_id"])
-        new = saved(_both(likely, saved(sets, "shingle-sets"), ("ha", "hb")).mapInPandas(_linked(percent), "a bigint, b bigint"), "verified-links")
+        compared = sets or _sets(texts, likely.select(F.explode(F.array("a", "b")).alias("doc_id")), width)
+        new = _both(likely, compared, ("ha", "hb")).mapInPandas(_linked(percent), "a bigint, b bigint")
+        new = saved(new if crowded is None else new.unionByName(crowded), "verified-links")
         if not new.isEmpty():
             links = new if links is None else links.unionByName(new)
             labels = saved(components(links), "components")
-        members = placed.where(~is_pivot).select("bucket", "node")
+        members = placed.where(~is_pivot).select("bucket", "node", "size", "own")
+        if sets is None:
+            sets = _sets(texts, members.select(F.col("node").alias("doc_id")), width)
+            members = saved(members.select("bucket", "node").join(_own_shingles(sets), "node"), "bucket-members")
         pivots *= 4
 
 
+def _linked_in_blocks(placed: DataFrame, heads: DataFrame, sets: DataFrame, limits: list[int], percent: int) -> DataFrame:
+    """Links (a, b) between the parts of crowded buckets, without a row for each pair.
+
+    Each node belongs to one block of its largest bucket, and every two blocks
+    that meet in some bucket are compared in one task of bounded size.
+    """
+    home = F.max(F.struct("n", "bucket", "volume", (F.col("part") == F.col("first.part")).alias("main"))).alias("home")
+    nodes = placed.groupBy("node").agg(home, F.first("part").alias("part"))
+    blocks = F.ceil(F.greatest(F.col("home.n") / BLOCK_ROWS, F.col("home.volume") / BLOCK_SHINGLES)).cast("bigint")
+    nodes = saved(nodes.select("node", "part", F.xxhash64("home.bucket", "home.main", F.pmod(F.xxhash64("node"), blocks)).alias("block")), "blocks")
+    present = placed.join(nodes.select("node", "block"), "node").groupBy("bucket", "block").agg(F.min("part").alias("low"), F.max("part").alias("high"))
+    other = present.select("bucket", *(F.col(c).alias(f"other_{c}") for c in ("block", "low", "high")))
+    meeting = (
+        present.join(other, "bucket")
+        .where("block <= other_block AND least(low, other_low) <> greatest(high, other_high)")
+        .select(F.col("block").alias("one"), F.col("other_block").alias("two"))
+        .distinct()
+    )
+    meeting = meeting.withColumn("block", F.explode(F.array_distinct(F.array("one", "two"))))
+    content = nodes.join(heads.select("node", "sketch"), "node").join(sets.withColumnRenamed("doc_id", "node"), "node")
+    return meeting.join(content, "block").groupBy("one", "two").applyInPandas(_compared_blocks(limits, percent), "a bigint, b bigint")
+
+
+def _compared_blocks(limits: list[int], percent: int):
+    """Prune by sketches, verify on full sets; one link from a node to each other part is enough."""
+
+    def compare(frame: pd.DataFrame) -> pd.DataFrame:
+        nodes, part = frame["node"].to_numpy(), frame["part"].to_numpy()
+        left = np.flatnonzero(frame["block"] == frame["one"])
+        right = np.flatnonzero(frame["block"] == frame["two"])
+        sketch = np.ascontiguousarray(np.frombuffer(b"".join(frame["sketch"]), np.uint8).reshape(len(frame), -1).T)
+        likely = part[left][:, None] != part[right]
+        agreed = np.zeros(likely.shape, np.uint16)
+        for k, limit in enumerate(limits):
+            for values in sketch[k * BATCH : (k + 1) * BATCH]:
+                agreed += values[left][:, None] == values[right]
+            likely &= agreed >= limit
+            some = np.ix_(likely.any(1), likely.any(0))
+            left, right, likely, agreed = left[likely.any(1)], right[likely.any(0)], likely[some], agreed[some]
+        if not likely.size:
+            return pd.DataFrame({"a": nodes[:0], "b": nodes[:0]})
+        size = frame["hashes"].str.len().to_numpy() // 8
+        shared = _shared(frame["hashes"], size, left, right)
+        linked = likely & (100 * shared >= percent * (size[left][:, None] + size[right] - shared))
+        links = pd.DataFrame({"a": nodes[left[np.nonzero(linked)[0]]], "b": nodes[right[np.nonzero(linked)[1]]], "part": part[right[np.nonzero(linked)[1]]]})
+        return links.drop_duplicates(["a", "part"])[["a", "b"]]
+
+    return compare
+
+
+def _shared(sets: pd.Series, size: np.ndarray, left: np.ndarray, right: np.ndarray, columns: int = 4096) -> np.ndarray:
+    """How many shingles each set of ``left`` shares with each of ``right``, some columns at a time."""
+    _, codes, holders = np.unique(np.frombuffer(b"".join(sets), np.uint64), return_inverse=True, return_counts=True)
+    common = holders > 1
+    owner = np.repeat(np.arange(len(size)), size)[common[codes]]
+    codes = (np.cumsum(common) - 1)[codes[common[codes]]]
+    order = np.argsort(codes, kind="stable")
+    owner, codes = owner[order], codes[order]
+    shared = np.zeros((len(left), len(right)), np.int64)
+    for first in range(0, int(common.sum()), columns):
+        some = slice(*np.searchsorted(codes, [first, first + columns]))
+        holds = np.zeros((len(size), columns), np.float32)
+        holds[owner[some], codes[some] - first] = 1
+        shared += (holds[left] @ holds[right].T).astype(np.int64)
+    return shared
+
+
+def _may_link(percent: int, shared: Column, union: Column) -> Column:
+    """Whether at most ``shared`` of at least ``union`` shingles can be enough; true while they are unknown."""
+    return F.coalesce(100 * shared >= percent * union, F.lit(True))
+
+
+def _sets(texts: DataFrame, ids: DataFrame, width: int) -> DataFrame:
+    """(doc_id, hashes): the stored shingle sets of the documents in ``ids``."""
+    chosen = texts.join(ids.distinct(), "doc_id", "left_semi")
+    return saved(map_texts(chosen, "hashes binary", _stored_sets(width)).dropDuplicates(["doc_id"]), "shingle-sets")
+
+
+def _own_shingles(sets: DataFrame) -> DataFrame:
+    """(node, size, own): the size of each set and how many of its shingles no other set holds.
+
+    A pair shares none of these, which bounds its similarity from above.
+    """
+
+    def explode(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            for node, hashes in zip(frame["doc_id"], frame["hashes"], strict=True):
+                yield pd.DataFrame({"node": node, "shingle": np.frombuffer(hashes, np.int64)})
+
+    holders = sets.mapInPandas(explode, "node bigint, shingle bigint").groupBy("shingle").agg(F.count("*").alias("n"), F.min("node").alias("node"))
+    own = holders.where("n = 1").groupBy("node").agg(F.count("*").alias("own"))
+    sizes = sets.select(F.col("doc_id").alias("node"), (F.octet_length("hashes") / 8).cast("bigint").alias("size"))
+    return sizes.join(own, "node", "left").select("node", "size", F.coalesce("own", F.lit(0)).cast("bigint").alias("own"))
+
+
 def _stored_sets(width: int):
     def store(raw: np.ndarray, offsets: np.ndarray) -> dict:
         hashes, at = shingle_sets(raw, offsets, width)
