@@ -7,6 +7,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -95,10 +96,13 @@ def shingles(text: str | None, width: int) -> set[tuple]:
     return {tuple(words[k : k + width]) for k in range(max(1, len(words) - width + 1))} if words else set()
 
 
-def test_near_duplicates(spark, no_documents):
+@pytest.mark.parametrize(("crowd", "block_rows"), [(64, 512), (1, 8)])
+def test_near_duplicates(spark, no_documents, monkeypatch, crowd, block_rows):
+    monkeypatch.setattr(near_duplicates, "CROWD", crowd)
+    monkeypatch.setattr(near_duplicates, "BLOCK_ROWS", block_rows)
     draw = np.random.default_rng(9)
     base = [f"w{k}" for k in range(120)]
-    texts = [" ".join(w if draw.random() > rate else f"v{draw.integers(1000)}" for w in base) for rate in np.repeat([0.01, 0.03, 0.06, 0.1], 8)]
+    texts = [" ".join(w if draw.random() > rate else f"v{draw.integers(1000)}" for w in base) for rate in np.repeat([0.03, 0.05, 0.07, 0.1], 16)]
     texts += [texts[3], "One", "one", "one two", "", None]
     sets = [shingles(text, 2) for text in texts]
     label = list(range(len(texts)))
@@ -114,6 +118,22 @@ def test_near_duplicates(spark, no_documents):
     assert near_duplicates.near_duplicates(no_documents).count() == 0
 
 
+def test_blocks_link_each_node_once_to_every_other_part():
+    draw = np.random.default_rng(4)
+    core = draw.integers(0, 1 << 60, 200)
+    sets = [np.unique(np.concatenate([core[draw.random(200) > 0.08], draw.integers(0, 1 << 60, 8)])).astype(np.uint64) for _ in range(60)]
+    part = np.arange(60) // 3
+    alike = np.array([[100 * len(np.intersect1d(a, b)) >= 80 * len(np.union1d(a, b)) for b in sets] for a in sets])
+    block = np.arange(60) % 2
+    frame = pd.DataFrame({"node": np.arange(60), "part": part, "block": block, "one": 0, "two": 1})
+    frame["sketch"], frame["hashes"] = bytes(near_duplicates.HASHES), [s.tobytes() for s in sets]
+    links = near_duplicates._compared_blocks(near_duplicates.fewest_matches(0.8), 80)(frame)
+    assert all(alike[a, b] for a, b in links.to_numpy())
+    expected = {(a, part[b]) for a in range(0, 60, 2) for b in range(1, 60, 2) if alike[a, b] and part[a] != part[b]}
+    assert 0 < len(expected) < 600
+    assert sorted((a, part[b]) for a, b in links.to_numpy()) == sorted(expected)
+
+
 def test_top_k_with_ties_and_odd_vectors(spark):
     draw = np.random.default_rng(2)
     rows = [(k, [float(x) for x in draw.normal(size=4)]) for k in range(60)]
