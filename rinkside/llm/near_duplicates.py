@@ -164,7 +164,7 @@ def near_duplicates(documents: DataFrame, width: int = 2, percent: int = 80) ->
     signed = saved(map_texts(documents.select("doc_id", "text"), "n_shingles bigint, f1 bigint, f2 bigint, buckets array<bigint>, sketch binary", _signatures(width)), "signatures")
     classes = signed.where("n_shingles > 0").groupBy("f1", "f2").agg(F.min("doc_id").alias("node"))
     classes = saved(classes, "classes")
-    heads = signed.join(classes.where("node IS NOT NULL").select(F.col("node").alias("doc_id")).distinct(), "doc_id", "left_semi")
+    heads = signed.join(classes.where("node IS NOT NULL").select(F.col("node").alias("doc_id")), "doc_id", "left_semi")
     heads = saved(heads.where("n_shingles > 0").dropDuplicates(["doc_id"]).select(F.col("doc_id").alias("node"), "buckets", "sketch"), "class-heads")
     labels = _label(heads, documents.select("doc_id", "text"), width, percent)
 
@@ -178,14 +178,14 @@ def near_duplicates(documents: DataFrame, width: int = 2, percent: int = 80) ->
 
 
 def _label(heads: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
-    """Compare bucket members round by round; returns (node, label) of all linked heads."""
+    """Compare bucket members round by round; returns (node, label) of the heads linked to a smaller one."""
     spark = heads.sparkSession
     limits = fewest_matches(percent / 100)
     members = saved(heads.select("node", "buckets").select("node", F.explode("buckets").alias("bucket")), "bucket-members")
     members = members.join(members.groupBy("bucket").count().where("count > 1").select("bucket"), "bucket")
     members = saved(members.withColumns({"size": F.lit(None).cast("bigint"), "own": F.lit(None).cast("bigint")}), "bucket-members")
     labels = spark.createDataFrame([], "node bigint, label bigint")
-    links, sets, pivots = None, None, 1
+    sets, pivots = None, 1
     while True:
         placed = members.join(labels, "node", "left").select("bucket", "node", "size", "own", F.coalesce("label", "node").alias("part"))
         draw = F.xxhash64("node", F.lit(pivots))
@@ -202,7 +202,7 @@ def _label(heads: DataFrame, texts: DataFrame, width: int, percent: int) -> Data
         if placed.isEmpty():
             return labels
         crowded = None
-        if sets is not None:
+        if pivots == 4:  # the buckets that stay open after this are small, and only get smaller
             crowded = _linked_in_blocks(placed.where(F.col("n") > CROWD), heads, sets, limits, percent)
             placed = placed.where(F.col("n") <= CROWD)
         chance: Column = F.pmod(draw, F.lit(1 << 30)) / float(1 << 30)
@@ -220,8 +220,7 @@ def _label(heads: DataFrame, texts: DataFrame, width: int, percent: int) -> Data
         new = _both(likely, compared, ("ha", "hb")).mapInPandas(_linked(percent), "a bigint, b bigint")
         new = saved(new if crowded is None else new.unionByName(crowded), "verified-links")
         if not new.isEmpty():
-            links = new if links is None else links.unionByName(new)
-            labels = saved(components(links), "components")
+            labels = components(new.unionByName(labels.toDF("a", "b")))
         members = placed.where(~is_pivot).select("bucket", "node", "size", "own")
         if sets is None:
             sets = _sets(texts, members.select(F.col("node").alias("doc_id")), width)
