@@ -72,6 +72,23 @@ def select_metric(season_metrics: DataFrame, metric: str) -> DataFrame:
     )
 
 
+def team_season_matrix(comparison: DataFrame) -> DataFrame:
+    """One line per league, metric and team with a cell for every season of the league.
+
+    ``seasons`` lists the league's seasons in order and ``values`` the team's
+    value in each, NULL where it has none. Both are as long as the league has
+    seasons. Two rows for one cell raise an error.
+    """
+    seasons = comparison.groupBy("league").agg(F.sort_array(F.collect_set("season")).alias("seasons"))
+    cells = comparison.groupBy("league", "metric", "team").agg(
+        F.map_from_entries(F.collect_list(F.struct("season", "value"))).alias("cells")
+    )
+    return cells.join(seasons, "league").select(
+        "league", "metric", "team", "seasons",
+        F.transform("seasons", lambda season: F.try_element_at("cells", season)).alias("values"),
+    )
+
+
 def team_comparison(season_metrics: DataFrame, metrics=COMPARISON_METRICS) -> DataFrame:
     """Every league, metric, team and season cell with its text and heat bin.
 

@@ -17,6 +17,7 @@ from rinkside.operators import badges as badge_ops
 from rinkside.operators import comparison as comparison_ops
 from rinkside.operators import distribution as dist_ops
 from rinkside.operators import feed as feed_ops
+from rinkside.operators import outlook as outlook_ops
 from rinkside.operators import schedule as schedule_ops
 from rinkside.operators import standings as standings_ops
 from rinkside.operators import team_games as tg_ops
@@ -142,7 +143,7 @@ def latest_position_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def series_extent_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Axis extents of the progress chart per league-season."""
-    return schedule_ops.series_extent(schedule_ops.matchday_progress(team_games(spark, data_dir)))
+    return schedule_ops.series_extent(team_games(spark, data_dir))
 
 
 def point_distribution_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -222,3 +223,29 @@ def team_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def team_comparison_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Team-by-season comparison of seven metrics with heat bins."""
     return comparison_ops.team_comparison(team_season_metrics(spark, data_dir))
+
+
+def team_season_matrix_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The comparison metrics as one line per team with a cell per season."""
+    return comparison_ops.team_season_matrix(team_comparison_job(spark, data_dir))
+
+
+def home_advantage_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of points won at home and away per league-season."""
+    return outlook_ops.home_advantage(team_games(spark, data_dir))
+
+
+def record_streaks_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Longest winning, unbeaten, winless and losing run of every team."""
+    return outlook_ops.record_streaks(team_games(spark, data_dir))
+
+
+def secured_places_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each team was sure to reach or miss the playoffs and to stay up or not."""
+    return outlook_ops.secured_places(team_games(spark, data_dir), standings_job(spark, data_dir))
+
+
+def finish_odds_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Final zones of the teams that stood at each position after each matchday."""
+    rows = team_games(spark, data_dir)
+    return outlook_ops.finish_odds(rows, standings_ops.standings_by_matchday(rows), standings_ops.standings(rows))

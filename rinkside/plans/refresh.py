@@ -47,9 +47,8 @@ def assert_unique(df: DataFrame, key: list[str], table: str) -> None:
 def ingest_feed(store: TableStore, feed: DataFrame, leagues: DataFrame, teams: DataFrame) -> DataFrame:
     """Quarantine invalid deliveries and upsert valid ones into ``current_games``.
 
-    The quarantine and the merge each scan the feed; the registry lookups
-    are broadcast joins, cheaper to repeat than to materialise the feed with
-    its long notes. Returns the stored current games.
+    The quarantine and the merge each scan the feed, which is cheaper than to
+    materialise it with its long notes. Returns the stored current games.
     """
     classified = feed_ops.classify_feed(feed, leagues, teams)
     rejected = (
@@ -68,13 +67,17 @@ def ingest_feed(store: TableStore, feed: DataFrame, leagues: DataFrame, teams: D
 
 
 def build_team_games(store: TableStore, current: DataFrame | None = None) -> DataFrame:
-    """Write ``team_games`` from the stored current games; fail on a repeated key."""
+    """Write ``team_games`` from the stored current games.
+
+    A repeated key fails the build, and the version before stays in use.
+    """
     current = store.read("current_games") if current is None else current
     rows = tg_ops.team_games(current)
-    version = store.write("team_games", rows, partition_by=["season"])
-    written = store.read("team_games", version).select(*TEAM_GAMES_COLUMNS)
-    assert_unique(written.select(*tg_ops.ROW_KEY), tg_ops.ROW_KEY, "team_games")
-    return written
+    version = store.write(
+        "team_games", rows, partition_by=["season"],
+        check=lambda written: assert_unique(written.select(*tg_ops.ROW_KEY), tg_ops.ROW_KEY, "team_games"),
+    )
+    return store.read("team_games", version).select(*TEAM_GAMES_COLUMNS)
 
 
 def build_season_tables(store: TableStore, team_games: DataFrame, leagues: DataFrame) -> dict[str, DataFrame]:
@@ -169,16 +172,22 @@ def read_partitioned_team_games(store: TableStore, manifest_version: int) -> Dat
     times buckets rows, so it is read on the driver; every partition is read
     from the version that last wrote it, with partition pruning.
     """
+    return _stored_parts(store, manifest_version).select(*TEAM_GAMES_COLUMNS)
+
+
+def _stored_parts(store: TableStore, manifest_version: int) -> DataFrame:
+    """The rows of :func:`read_partitioned_team_games` with their ``league_bucket``."""
     entries = store.read(MANIFEST, manifest_version).collect()
     by_version: dict[int, list] = {}
     for e in entries:
         by_version.setdefault(e["version"], []).append((e["season"], e["league_bucket"]))
     parts = [
-        store.read(PARTS, version).where(_pairs_filter(pairs)).select(*TEAM_GAMES_COLUMNS)
+        store.read(PARTS, version).where(_pairs_filter(pairs)).select(*TEAM_GAMES_COLUMNS, "league_bucket")
         for version, pairs in sorted(by_version.items())
     ]
     if not parts:
-        raise ValueError("the team-game manifest is empty")
+        rows = tg_ops.team_games(store.read("current_games").limit(0))
+        return store.spark.createDataFrame([], rows.withColumn("league_bucket", league_bucket(F.col("league"))).schema)
     return reduce(lambda a, b: a.unionByName(b), parts)
 
 
@@ -227,15 +236,16 @@ def incremental_refresh(store: TableStore, feed: DataFrame, leagues: DataFrame,
     where it is and the new manifest points to it. Nothing is overwritten,
     so a stop at any point leaves the last committed state readable, and a
     rerun starts again from the recorded versions.
-    Without a state the whole feed is applied.
+    Without a state, or if no row had arrived yet, the whole feed is applied.
+    The state is recorded only after the new table's keys were checked.
     """
     state = _stored_state(store)
     if state is None:
         new_rows, base_current, applied_to = feed, None, None
     else:
-        new_rows = feed.where(F.col("updated_at") >= F.lit(state["applied_to"]))
-        base_current = store.read("current_games", state["current_games_version"])
         applied_to = state["applied_to"]
+        new_rows = feed if applied_to is None else feed.where(F.col("updated_at") >= F.lit(applied_to))
+        base_current = store.read("current_games", state["current_games_version"])
 
     classified = feed_ops.classify_feed(new_rows, leagues, teams).checkpoint()
     valid = feed_ops.latest_version(
@@ -267,17 +277,18 @@ def incremental_refresh(store: TableStore, feed: DataFrame, leagues: DataFrame,
         manifest = store.read(MANIFEST, state["manifest_version"]).collect()
         keep = [(e["season"], e["league_bucket"], e["version"]) for e in manifest
                 if (e["season"], e["league_bucket"]) not in touched]
-        base = read_partitioned_team_games(store, state["manifest_version"])
-        neighbours = base.where(_pairs_filter(sorted(touched))).join(changed, on=LS, how="left_anti")
-        rebuilt = tg_ops.team_games(current.join(changed, on=LS, how="left_semi"))
+        base = _stored_parts(store, state["manifest_version"])
+        neighbours = base.where(_pairs_filter(sorted(touched))).select(*TEAM_GAMES_COLUMNS).join(changed, on=LS, how="left_anti")
+        # Dealt by game, so that a whole preseason does not stay in the task that looked it up.
+        rebuilt = tg_ops.team_games(current.join(changed, on=LS, how="left_semi").repartition("game_id"))
         manifest_version = _write_parts(store, neighbours.unionByName(rebuilt), keep=keep)
 
     position = classified.agg(F.max("updated_at")).first()[0]
     if applied_to is not None and (position is None or position < applied_to):
         position = applied_to
-    _record_state(store, position, current_version, manifest_version)
     result = read_partitioned_team_games(store, manifest_version)
     assert_unique(result.select(*tg_ops.ROW_KEY), tg_ops.ROW_KEY, "team_games")
+    _record_state(store, position, current_version, manifest_version)
     return result
 
 

@@ -16,6 +16,7 @@ from __future__ import annotations
 import hashlib
 import tempfile
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -126,12 +127,24 @@ class TableStore:
             return None
         return self.spark.read.parquet(self.version_dir(name, version))
 
-    def write(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> int:
-        """Write ``df`` as the next version of ``name`` and return its number."""
+    def write(self, name: str, df: DataFrame, partition_by: list[str] | None = None,
+              check: Callable[[DataFrame], None] | None = None) -> int:
+        """Write ``df`` as the next version of ``name`` and return its number.
+
+        ``check`` gets the written rows before readers see them; if it raises,
+        the version stays uncommitted and the one before remains the latest.
+        """
         existing = self._version_numbers(name)
         version = (existing[-1] + 1) if existing else 1
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
-        writer.parquet(self.version_dir(name, version))
+        path = self.version_dir(name, version)
+        if check is None:
+            writer.parquet(path)
+            return version
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(path)
+        check(self.spark.read.schema(df.schema).parquet(path))
+        fs, marker = _hadoop_fs(self.spark, f"{path}/{_SUCCESS}")
+        fs.create(marker).close()
         return version
