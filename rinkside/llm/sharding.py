@@ -1,23 +1,31 @@
 """Deal documents into shards of equal size by vector bin packing.
 
-Equal texts form a group. Groups are gathered into a fixed number of lots,
-each with a vector of bytes, tokens and rows, and the lots are placed one by
-one, largest first, in the shard where the dot product of the lot's vector
-with the shard's residual capacity is highest. A group too large for a lot is
-split over several by id, so no group, however often its text occurs, can
-unbalance a shard or fill a task.
+Equal texts form a group, and a group stays together in one shard unless it
+would fill more than a quarter of it. Small groups are gathered into a fixed
+number of lots, each with a vector of bytes, tokens and rows; a larger group
+is a load of its own. The loads are placed one by one, largest first, in the
+shard where the dot product of the load's vector with the shard's residual
+capacity is highest, and placed again once all are in. A group above a quarter of a shard is cut by id into
+loads of about that size, so no text, however often it occurs, can unbalance
+a shard.
+
+Rows are numbered lot by lot. A large group has several lots, which share its
+place, so that it does not fill a task.
 """
 
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rinkside.llm.storage import saved, table
 
 ROW_OVERHEAD = 8
+ROUNDS = 5
 LOTS_PER_SHARD = 512
+WHOLE_LOTS = LOTS_PER_SHARD // 4  # a group of up to this many lots, a quarter of a shard, is never split
 
 
 def pack_vectors(loads: np.ndarray, bins: int) -> np.ndarray:
@@ -25,25 +33,40 @@ def pack_vectors(loads: np.ndarray, bins: int) -> np.ndarray:
 
     ``loads`` is (items, dimensions). Every bin's capacity is an equal share
     of the total, all dimensions count alike, and items go in from the largest
-    to the smallest. Returns the bin of each item.
+    to the smallest. Items are then taken out and placed again, as those that
+    came later may have left more room elsewhere. Returns the bin of each item.
     """
     shares = loads / np.maximum(loads.sum(0), 1) * bins
     residual = np.ones((bins, loads.shape[1]))
-    placed = np.zeros(len(loads), np.int64)
-    for item in np.argsort(-shares.max(1), kind="stable"):
-        best = int(np.argmax(residual @ shares[item]))
-        placed[item] = best
-        residual[best] -= shares[item]
+    placed = np.full(len(loads), -1)
+    order = np.argsort(-shares.max(1), kind="stable")
+    for _ in range(ROUNDS):
+        before = placed.copy()
+        for item in order:
+            if placed[item] >= 0:
+                residual[placed[item]] += shares[item]
+            placed[item] = best = int(np.argmax(residual @ shares[item]))
+            residual[best] -= shares[item]
+        if (placed == before).all():
+            break
     return placed
 
 
+def _load_of(lots: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """The load that each lot is placed with; ``first`` holds the first lot of each large group, ascending."""
+    group = np.searchsorted(first, lots, side="right") - 1
+    begin = np.where(group >= 0, np.append(first, 0)[group], lots)
+    return begin + (lots - begin) // WHOLE_LOTS
+
+
 def shard(documents: DataFrame, shards: int = 24) -> DataFrame:
     """Give every row of ``documents`` (doc_id, text, ...) a shard and a slot in it.
 
     Adds size (UTF-8 bytes of the text plus 8), text_crc32, shard and slot
     (0, 1, ... within the shard) and returns them with doc_id. A null text
     counts as no bytes and no tokens; null or repeated ids are dealt out like
-    any other row. Shards are near equal in bytes, tokens and rows.
+    any other row. Shards are near equal in bytes, tokens and rows, and equal
+    texts share a shard unless they exceed a quarter of it.
     """
     spark = documents.sparkSession
     text = F.coalesce("text", F.lit(""))
@@ -62,28 +85,23 @@ def shard(documents: DataFrame, shards: int = 24) -> DataFrame:
     total = rows.agg(*loads).first()
     whole = {name: max(total[name] or 0, 1) / lots for name in ("size", "tokens", "rows")}
 
-    # at most three times ``lots`` groups can exceed a lot's fair share in some dimension
+    # at most three times ``lots`` groups can exceed a lot's fair share in some dimension; they get lots of their own
     parts = F.ceil(F.greatest(*[F.col(name) / F.lit(value) for name, value in whole.items()])).cast("long")
-    large = (
-        rows.groupBy("group", "text_crc32").agg(*loads).select("group", "text_crc32", parts.alias("parts"), "rows").where("parts > 1 AND rows > 1")
-    )
-    part = F.pmod(F.xxhash64("doc_id", "group"), F.coalesce("parts", F.lit(1)))
-    dealt = (
-        rows.join(F.broadcast(large.drop("rows")), ["group", "text_crc32"], "left")
-        .withColumn("lot", F.pmod(F.xxhash64("group", part), F.lit(lots)).cast("int"))
-        .drop("parts", "group", "tokens")
-    )
-    sums = (
-        rows.join(F.broadcast(large.drop("rows")), ["group", "text_crc32"], "left")
-        .groupBy(F.pmod(F.xxhash64("group", part), F.lit(lots)).cast("int").alias("lot"))
-        .agg(*loads)
-        .orderBy("lot")
-        .toPandas()
+    large = rows.groupBy("group", "text_crc32").agg(*loads).withColumn("parts", parts).where("parts > 1 AND rows > 1")
+    large = large.select("group", "text_crc32", "parts").orderBy("group", "text_crc32").toPandas()
+    large["first"] = lots + large["parts"].cumsum() - large["parts"]
+    own = spark.createDataFrame(large.astype("int64"), "group long, text_crc32 long, parts long, first long")
+    part = F.col("first") + F.pmod(F.xxhash64("doc_id", "group"), F.col("parts"))
+    dealt = rows.join(F.broadcast(own), ["group", "text_crc32"], "left").withColumn(
+        "lot", F.coalesce(part, F.pmod(F.xxhash64("group"), F.lit(lots))).cast("int")
     )
+    sums = dealt.groupBy("lot").agg(*loads).orderBy("lot").toPandas()
     if sums.empty:
         sums["shard"], sums["offset"] = 0, 0
     else:
-        sums["shard"] = pack_vectors(sums[["size", "tokens", "rows"]].to_numpy(float), shards)
+        load = _load_of(sums["lot"].to_numpy(), large["first"].to_numpy())
+        together = sums.groupby(load)[["size", "tokens", "rows"]].sum()
+        sums["shard"] = pd.Series(pack_vectors(together.to_numpy(float), shards), together.index).loc[load].to_numpy()
         sums["offset"] = sums.groupby("shard")["rows"].cumsum() - sums["rows"]
     places = spark.createDataFrame(sums[["lot", "shard", "offset"]].astype("int64"), "lot int, shard int, offset long")
     within = Window.partitionBy("lot").orderBy("doc_id", "text_crc32")

@@ -161,6 +161,16 @@ def test_shards_are_near_equal_even_with_one_text_in_half_the_rows(spark, no_doc
     assert sharding.shard(no_documents).count() == 0
 
 
+@pytest.mark.parametrize("n", [400, 6000])
+def test_equal_texts_share_a_shard_at_every_input_size(spark, n):
+    rows = [(k, f"copied text {k // 2}" if k < n // 4 else f"text {k}") for k in range(n)]
+    found = sharding.shard(spark.createDataFrame(rows, "doc_id long, text string"), 8).toPandas()
+    pairs = found[found["doc_id"] < n // 4]
+    assert pairs.groupby(pairs["doc_id"] // 2)["shard"].nunique().max() == 1
+    sizes = found.groupby("shard")["size"].sum()
+    assert len(sizes) == 8 and sizes.max() < 1.05 * sizes.min()
+
+
 def test_benchmark_items_are_found_in_long_documents(spark, no_documents):
     item = " ".join(f"q{k}" for k in range(30))
     long = " ".join(f"w{k}" for k in range(5000))
