@@ -51,6 +51,15 @@ def _letters(raw: np.ndarray) -> np.ndarray:
     return np.concatenate([_LETTERS[raw], np.zeros(REACH, np.int32)])
 
 
+def _apart(raw: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Letter codes with room after every text, so that nothing reaches into the next one, and the place of each byte in them."""
+    texts = len(offsets) - 1
+    place = np.arange(len(raw)) + REACH * np.repeat(np.arange(texts), np.diff(offsets))
+    letters = np.zeros(len(raw) + REACH * max(texts, 1), np.int32)
+    letters[place] = _LETTERS[raw]
+    return letters, place
+
+
 def _subsequences(letters: np.ndarray) -> Iterator[tuple[np.ndarray, int]]:
     """Codes of the four-letter subsequences that begin at every position, and the letters they skip.
 
@@ -72,21 +81,19 @@ def passage_scores(raw: np.ndarray, offsets: np.ndarray, weights: np.ndarray) ->
 
     Passages end with their text.
     """
-    total = np.zeros(len(raw) + STARTS)
+    letters, place = _apart(raw, offsets)
+    total = np.zeros(len(letters) + STARTS)
     unit = max(float(np.abs(weights).max()), 1e-9) / 3000  # ten such weights still fit in 16 bits
     weights = np.rint(weights / unit).astype(np.int16)
-    for start in range(0, len(raw), 1 << 15):  # pieces that stay in the cache
-        piece = _letters(raw[start : start + (1 << 15) + REACH])
-        length = min(1 << 15, len(raw) - start)
-        skipped = np.zeros((REACH - 3, len(piece) - REACH), np.int16)
+    for start in range(0, len(letters) - REACH, 1 << 15):  # pieces that stay in the cache
+        piece = letters[start : start + (1 << 15) + REACH]
+        length = len(piece) - REACH
+        skipped = np.zeros((REACH - 3, length), np.int16)
         for code, skips in _subsequences(piece):
             skipped[skips] += weights.take(code)
-        total[start : start + length] = unit * (DECAY ** np.arange(REACH - 3) @ skipped)[:length]
-    ends = offsets[1:-1]
-    for back in range(1, REACH + 1):  # subsequences that would run into the next text
-        total[ends[ends >= back] - back] = 0
+        total[start : start + length] = unit * (DECAY ** np.arange(REACH - 3) @ skipped)
     sums = np.concatenate([[0.0], np.cumsum(total)])
-    return sums[STARTS : STARTS + len(raw)] - sums[: len(raw)]
+    return sums[place + STARTS] - sums[place]
 
 
 def _worst(raw: np.ndarray, offsets: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -183,8 +190,9 @@ def train(labelled: DataFrame, rounds: int = 3) -> tuple[np.ndarray, float]:
             scores, place = _worst(raw, offsets, weights)
             best[first : first + len(scores)] = scores
             filled = np.flatnonzero(place >= 0)
-            letters = np.concatenate([_letters(raw), np.zeros(STARTS + REACH, np.int32)])
-            found = letters[place[filled][:, None] + np.arange(STARTS + REACH)]
+            letters, at = _apart(raw, offsets)
+            letters = np.concatenate([letters, np.zeros(STARTS, np.int32)])
+            found = letters[at[place[filled]][:, None] + np.arange(STARTS + REACH)]
             passages.append(kernel.features(found) @ kernel.marks.T @ whiten)
             chosen.append(first + filled)
         return best, np.vstack(passages), np.concatenate(chosen)

@@ -233,6 +233,17 @@ def test_toxicity_tolerates_inserted_letters(spark, documents, no_documents):
     assert toxicity.score(no_documents, *model).count() == 0
 
 
+def test_passages_end_with_their_text():
+    texts = [b"ra tomi sane", b"dimwitted ra tomi", b"", b"so dimwitted", b"sane", b"dimwitted"]
+    weights = np.zeros(1 << 20, np.float32)
+    weights[[code[0] for code, _ in toxicity._subsequences(toxicity._letters(np.frombuffer(b"dimwitted", np.uint8)))]] = 1
+    alone = [toxicity._worst(np.frombuffer(text, np.uint8), np.array([0, len(text)]), weights)[0][0] for text in texts]
+    offsets = np.concatenate([[0], np.cumsum([len(text) for text in texts])])
+    together = toxicity._worst(np.frombuffer(b"".join(texts), np.uint8), offsets, weights)[0]
+    assert together == pytest.approx(alone)
+    assert [score > 0 for score in together] == [False, True, False, True, False, True]
+
+
 def test_quality_learns_from_document_labels(spark, no_documents):
     rows = labelled(spark, ["%%%$$$&&&"]).withColumn("text", F.expr("if(label = 1, upper(text), text)"))
     model = quality.train(rows)
