@@ -203,11 +203,42 @@ def test_cross_entropy_difference_prefers_the_target(spark, no_documents):
     rows = [(k, " ".join(draw.choice(words[k % 2 == 0], 40)), k % 2 == 0) for k in range(200)] + [(200, "", False), (201, None, False)]
     table = spark.createDataFrame(rows, "doc_id long, text string, target boolean")
     counts = language_model.count_ngrams(table)
-    assert counts[:, 0, : language_model.WORD_CELLS].sum() == 200 * 40
+    assert counts.agg(F.sum(F.col("background_0") + F.col("background_1"))).first()[0] == 200 * 40
     found = {r["doc_id"]: r["difference"] for r in language_model.cross_entropy_difference(table.select("doc_id", "text"), counts).collect()}
     assert max(found[k] for k in range(0, 200, 2)) < min(found[k] for k in range(1, 200, 2))
     assert found[200] == found[201] == 0
-    assert language_model.cross_entropy_difference(no_documents, counts * 0).count() == 0
+    assert language_model.cross_entropy_difference(no_documents, counts.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("common", [1, 300, 1 << 17])
+def test_every_word_and_pair_has_its_own_count(spark, monkeypatch, common):
+    monkeypatch.setattr(language_model, "COMMON", common)
+    texts = made_up_texts()
+    rows = spark.createDataFrame([(k, text, k % 3 == 0) for k, text in enumerate(texts)], "doc_id long, text string, target boolean")
+    fold = {r["doc_id"]: r["fold"] for r in rows.select("doc_id", language_model._fold().alias("fold")).collect()}
+    singles, pairs = Counter(), Counter()
+    spoken = [WORD.findall((text or "").lower()) for text in texts]
+    for k, found in enumerate(spoken):
+        for model in ("all", "target") if k % 3 == 0 else ("all",):
+            singles.update((fold[k], model, w) for w in found)
+            pairs.update((fold[k], model, *pair) for pair in zip([None, *found], found, strict=False))
+    vocabulary = len({w for found in spoken for w in found})
+    size = {(f, m): sum(n for key, n in singles.items() if key[:2] == (f, m)) for f in (0, 1) for m in ("all", "target")}
+
+    def loss(k: int, model: str) -> float:
+        at = (1 - fold[k], model)
+        scale = size[at[0], "target"] / size[at]
+        total = 0.0
+        for before, word in zip([None, *spoken[k]], spoken[k], strict=False):
+            single = (singles[*at, word] * scale + 0.5) / (size[at] * scale + 0.5 * vocabulary)
+            total -= np.log((pairs[*at, before, word] * scale + 4 * single) / (singles[*at, before] * scale + 4))
+        return total / max(len(spoken[k]), 1)
+
+    scored = language_model.cross_entropy_difference(rows.select("doc_id", "text"), language_model.count_ngrams(rows)).collect()
+    assert sorted(r["doc_id"] for r in scored) == list(range(len(texts)))
+    for r in scored:
+        k = r["doc_id"]
+        assert (r["n_tokens"], r["target_loss"], r["background_loss"]) == pytest.approx((len(spoken[k]), loss(k, "target"), loss(k, "all")), abs=1e-6)
 
 
 def labelled(spark, bad: list[str]):
