@@ -88,9 +88,14 @@ def find_items(documents: DataFrame, items: DataFrame, percent: int = 80, width:
 
 
 def decontaminated(documents: DataFrame, items: DataFrame, percent: int = 80) -> DataFrame:
-    """The documents that hold no item, with all their columns."""
-    found = saved(find_items(documents, items, percent).select(F.col("doc_id").alias("_found")).distinct(), "contaminated")
-    return documents.join(found, documents["doc_id"].eqNullSafe(found["_found"]), "left_anti")
+    """The rows of ``documents`` that hold no item, with all their columns.
+
+    Every row is judged by its own text, whether or not it has an id of its own.
+    """
+    numbered = saved(documents.withColumn("_row", F.monotonically_increasing_id()), "numbered")
+    found = find_items(numbered.select(F.col("_row").alias("doc_id"), "text"), items, percent)
+    found = saved(found.select(F.col("doc_id").alias("_row")).distinct(), "contaminated")
+    return numbered.join(found, "_row", "left_anti").select(*documents.columns)
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:

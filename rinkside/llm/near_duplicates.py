@@ -332,9 +332,19 @@ def _stored_sets(width: int):
 
 
 def without_near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
-    """One document of each group of near duplicates, with all its columns."""
-    lost = saved(near_duplicates(documents, width, percent).where("NOT kept").select("doc_id"), "near-duplicates")
-    return documents.join(lost, documents["doc_id"].eqNullSafe(lost["doc_id"]), "left_anti")
+    """One row of each group of near duplicates, with all its columns.
+
+    Rows are told apart by their place in the table, so those without an id,
+    or with the same one, are judged one by one. The smallest doc_id of a group
+    stays; a row without an id stays only if the whole group has none.
+    """
+    numbered = saved(documents.withColumn("_row", F.monotonically_increasing_id()), "numbered")
+    found = near_duplicates(numbered.select(F.col("_row").alias("doc_id"), "text"), width, percent)
+    groups = found.select(F.col("doc_id").alias("_row"), "component_id").join(numbered.select("_row", "doc_id"), "_row")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row"))
+    kept = groups.groupBy("component_id").agg(first.alias("first")).select("first._row")
+    lost = saved(groups.select("_row").join(kept, "_row", "left_anti"), "near-duplicates")
+    return numbered.join(lost, "_row", "left_anti").select(*documents.columns)
 
 
 def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -118,6 +118,20 @@ def test_near_duplicates(spark, no_documents, monkeypatch, crowd, block_rows):
     assert near_duplicates.near_duplicates(no_documents).count() == 0
 
 
+def test_rows_without_an_id_are_filtered_one_by_one(spark):
+    texts = {name: " ".join(f"{name}{k}" for k in range(40)) for name in "abcde"}
+    halves = texts["e"][: len(texts["e"]) // 2], texts["e"][len(texts["e"]) // 2 :]
+    rows = [(7, "a"), (None, "a"), (None, "b"), (None, "c"), (None, "c"), (3, "a"), (5, "d"), (5, "b2")]
+    table = spark.createDataFrame([(i, texts.get(n, n), n) for i, n in rows], "doc_id long, text string, name string").repartition(3)
+    kept = near_duplicates.without_near_duplicates(table)
+    assert kept.columns == table.columns
+    assert sorted((r["doc_id"] or 0, r["name"]) for r in kept.collect()) == [(0, "b"), (0, "c"), (3, "a"), (5, "b2"), (5, "d")]
+    items = spark.createDataFrame([(1, texts["a"]), (2, texts["e"])], "item_id long, text string")
+    pooled = table.unionByName(spark.createDataFrame([(None, half, "half") for half in halves], table.schema))
+    clean = decontamination.decontaminated(pooled, items)
+    assert sorted(r["name"] for r in clean.collect()) == ["b", "b2", "c", "c", "d", "half", "half"]
+
+
 def test_blocks_link_each_node_once_to_every_other_part():
     draw = np.random.default_rng(4)
     core = draw.integers(0, 1 << 60, 200)
