@@ -23,19 +23,24 @@ SHINGLE_WORDS = 5
 BROADCAST_SHINGLES = 1_000_000
 
 
-def shingle_hashes(text: Column, width: int = SHINGLE_WORDS) -> Column:
-    """Distinct hashes of the lower-cased ``width``-word shingles of a text.
+def _words(text: Column) -> Column:
+    return F.array_remove(F.split(F.lower(F.coalesce(text, F.lit(""))), r"[\x20\x09-\x0D]+"), "")
 
-    A text with fewer words is one shingle; a text without words, or null, has
-    none.
+
+def shingle_hashes(text: Column, *widths: int) -> Column:
+    """Distinct hashes of the lower-cased shingles of a text, of as many words as each of ``widths``.
+
+    A text with fewer words is one shingle, with the hash that its words have
+    as a shingle of their own number; a text without words, or null, has none.
     """
-    words = F.array_remove(F.split(F.lower(F.coalesce(text, F.lit(""))), r"[\x20\x09-\x0D]+"), "")
+    words = _words(text)
 
-    def shingles(codes: Column) -> Column:
+    def of_width(codes: Column, width: int) -> Column:
         starts = F.slice(codes, F.lit(1), F.greatest(F.size(codes) - (width - 1), F.least(F.size(codes), F.lit(1))))
-        return F.array_distinct(
-            F.transform(starts, lambda _, at: F.xxhash64(*[F.get(codes, at + step) for step in range(width)]))
-        )
+        return F.transform(starts, lambda _, at: F.xxhash64(*[F.get(codes, at + step) for step in range(width)]))
+
+    def shingles(codes: Column) -> Column:
+        return F.array_distinct(F.concat(*[of_width(codes, width) for width in widths]))
 
     # each array binds what is inside it, so a text is split, and a word hashed, once
     codes = F.transform(F.array(words), lambda found: F.transform(found, lambda word: F.xxhash64(word)))
@@ -51,24 +56,26 @@ def find_items(documents: DataFrame, items: DataFrame, percent: int = 80, width:
     """(doc_id, item_id, shared, n_shingles): items of which a document holds ``percent`` or more.
 
     Items of equal shingle sets are reported once, by their smallest item_id.
-    Items without words are found nowhere, and an item shorter than a shingle
-    only in a document of the same few words. Documents without an id are
+    Items without words are found nowhere. An item shorter than a shingle is
+    one shingle of its own width, and documents are searched for shingles of
+    that width too. Documents without an id are
     searched like others; rows that share an id count as one document.
     """
     sets = (
-        items.select(F.col("item_id"), F.array_sort(shingle_hashes(F.col("text"), width)).alias("hashes"))
+        items.select(F.col("item_id"), F.array_sort(shingle_hashes(F.col("text"), width)).alias("hashes"), F.least(F.size(_words(F.col("text"))), F.lit(width)).alias("width"))
         .where(F.size("hashes") > 0)
         .groupBy("hashes")
-        .agg(F.min("item_id").alias("item_id"))
+        .agg(F.min("item_id").alias("item_id"), F.min("width").alias("width"))
         .withColumn("n_shingles", F.size("hashes"))
     )
     sets = saved(sets, "benchmark-sets")
+    widths = sorted({width, *(row["width"] for row in sets.select("width").distinct().collect())})
     # MinHash sketch: the smallest hashes, as many as the size partition needs
     sketch_size = F.floor(F.col("n_shingles") * (100 - percent) / 100).cast("int") + 1
     sketch = saved(sets.select(F.explode(F.slice("hashes", F.lit(1), sketch_size)).alias("hash")).distinct(), "benchmark-sketch")
     texts = documents.select("doc_id", "text")
     candidates = (
-        texts.select("doc_id", F.explode(shingle_hashes(F.col("text"), width)).alias("hash"))
+        texts.select("doc_id", F.explode(shingle_hashes(F.col("text"), *widths)).alias("hash"))
         .join(_sized(sketch), "hash", "left_semi")
         .select("doc_id")
         .distinct()
@@ -77,7 +84,7 @@ def find_items(documents: DataFrame, items: DataFrame, percent: int = 80, width:
     shingles = saved(sets.select("item_id", "n_shingles", F.explode("hashes").alias("hash")), "benchmark-shingles")
     return (
         texts.join(candidates, texts["doc_id"].eqNullSafe(candidates["doc_id"]), "left_semi")
-        .select("doc_id", F.explode(shingle_hashes(F.col("text"), width)).alias("hash"))
+        .select("doc_id", F.explode(shingle_hashes(F.col("text"), *widths)).alias("hash"))
         .distinct()
         .join(_sized(shingles), "hash")
         .groupBy("doc_id", "item_id", "n_shingles")

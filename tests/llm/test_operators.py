@@ -198,6 +198,14 @@ def test_benchmark_items_are_found_in_long_documents(spark, no_documents):
     assert decontamination.find_items(rows, items.limit(0)).count() == 0
 
 
+def test_short_benchmark_items_are_found_inside_documents(spark):
+    texts = ["so The answer is given here", "answer the", "seven", "a b c seven d e f", "the", "one two three four five", None]
+    items = spark.createDataFrame([(1, "the answer"), (2, "Seven"), (3, "two three four five"), (4, "two four")], "item_id long, text string")
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {(r["doc_id"], r["item_id"]) for r in decontamination.find_items(rows, items).collect()}
+    assert found == {(0, 1), (2, 2), (3, 2), (5, 3)}
+
+
 def test_mixing_reaches_its_weights_and_loses_nothing(spark, documents, no_documents):
     texts = {"en": "the thing that", "de": "der schöne weg"}
     rows = [(k, " ".join([texts["de" if k % 5 == 0 else "en"]] * (3 + k % 4)), "de" if k % 5 == 0 else "en") for k in range(600)]
