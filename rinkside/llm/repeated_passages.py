@@ -1,11 +1,10 @@
-"""Remove passages that an earlier document holds, by relative Lempel-Ziv parsing.
-
-Every document is factored against the documents of smaller id. Their text is
-indexed in blocks, cut where the text itself decides, so equal passages are
-cut alike wherever they stand. Going through a document block by block, the
-longest factor is extended while whole blocks are found in the index; where a
-block is not, the exact end of the factor is found window by window. Factors of
-fifty words or more are duplicates.
+"""Remove passages of fifty words or more that an earlier document holds.
+
+Every document is compared with the documents of smaller id. Texts are cut
+into segments where the text itself decides, so equal passages are cut alike
+wherever they stand, and segments are grouped by fingerprint. Where a segment
+does not repeat as a whole but part of it may, its fifty-word windows are
+grouped by fingerprint, which gives the exact ends of the repeated passage.
 """
 
 from __future__ import annotations
