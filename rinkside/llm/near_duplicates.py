@@ -19,7 +19,7 @@ then remains of large buckets is compared block against block.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from math import comb
+from math import ceil, comb, log
 
 import numpy as np
 import pandas as pd
@@ -31,7 +31,7 @@ from rinkside.llm.components import components
 from rinkside.llm.storage import saved, table
 from rinkside.llm.texts import map_texts
 
-BANDS, BAND_ROWS = 32, 4  # at a similarity of 0.8 a pair misses all bands once in 20 million
+BAND_MISS = 5e-8  # accepted chance that a pair at the threshold misses all bands
 HASHES = 512  # the first of them make the bands; all are compared by their last byte
 BATCH = 64
 MISS = 1e-6
@@ -64,13 +64,25 @@ def shingle_sets(raw: np.ndarray, offsets: np.ndarray, width: int) -> tuple[np.n
     return hashes[new], np.concatenate([[0], np.cumsum(np.bincount(owner[new], minlength=len(n)))])
 
 
-def _signatures(width: int):
+def band_shape(percent: int) -> tuple[int, int]:
+    """How many bands of how many hash values find a pair of this similarity; at most four values a band."""
+    for rows in (4, 3, 2, 1):
+        alike = (percent / 100) ** rows
+        bands = 1 if alike >= 1 else ceil(log(BAND_MISS) / log(1 - alike)) if alike > 0 else HASHES + 1
+        if bands * rows <= HASHES:
+            return bands, rows
+    raise ValueError(f"{HASHES} hash values cannot find pairs that are {percent} % alike")
+
+
+def _signatures(width: int, percent: int):
+    count, rows = band_shape(percent)
+
     def sign(raw: np.ndarray, offsets: np.ndarray) -> dict:
         hashes, at = shingle_sets(raw, offsets, width)
         n = np.diff(at)
         full = np.flatnonzero(n)
         begin = at[:-1][full]
-        bands, sketch = np.zeros((len(n), BANDS * BAND_ROWS), np.uint32), np.zeros((len(n), HASHES), np.uint8)
+        bands, sketch = np.zeros((len(n), count * rows), np.uint32), np.zeros((len(n), HASHES), np.uint8)
         if len(full):
             short = (hashes >> np.uint64(32)).astype(np.uint32)
             for k in range(HASHES):
@@ -82,16 +94,15 @@ def _signatures(width: int):
         if len(full):
             prints[0, full] = np.add.reduceat(hashes, begin).view(np.int64)
             prints[1, full] = np.add.reduceat(mixed(hashes), begin).view(np.int64)
-        return {"n_shingles": n, "f1": prints[0], "f2": prints[1], "buckets": list(_buckets(bands)), "sketch": [row.tobytes() for row in sketch]}
+        return {"n_shingles": n, "f1": prints[0], "f2": prints[1], "buckets": list(_buckets(bands.reshape(-1, count, rows))), "sketch": [row.tobytes() for row in sketch]}
 
     return sign
 
 
-def _buckets(least: np.ndarray) -> np.ndarray:
+def _buckets(rows: np.ndarray) -> np.ndarray:
     """One bucket for each band of each signature."""
-    rows = least.reshape(-1, BANDS, BAND_ROWS)
-    bucket = np.broadcast_to(np.arange(BANDS, dtype=np.uint64), rows.shape[:2])
-    for k in range(BAND_ROWS):
+    bucket = np.broadcast_to(np.arange(rows.shape[1], dtype=np.uint64), rows.shape[:2])
+    for k in range(rows.shape[2]):
         bucket = mixed(bucket * np.uint64(0x9E3779B97F4A7C15) + rows[:, :, k])
     return bucket.view(np.int64)
 
@@ -161,7 +172,7 @@ def near_duplicates(documents: DataFrame, width: int = 2, percent: int = 80) ->
     words are linked with nothing. Rows that share an id are one document, and
     a row without an id is linked only if its set equals another's.
     """
-    signed = saved(map_texts(documents.select("doc_id", "text"), "n_shingles bigint, f1 bigint, f2 bigint, buckets array<bigint>, sketch binary", _signatures(width)), "signatures")
+    signed = saved(map_texts(documents.select("doc_id", "text"), "n_shingles bigint, f1 bigint, f2 bigint, buckets array<bigint>, sketch binary", _signatures(width, percent)), "signatures")
     classes = signed.where("n_shingles > 0").groupBy("f1", "f2").agg(F.min("doc_id").alias("node"))
     classes = saved(classes, "classes")
     heads = signed.join(classes.where("node IS NOT NULL").select(F.col("node").alias("doc_id")), "doc_id", "left_semi")

@@ -118,6 +118,14 @@ def test_near_duplicates(spark, no_documents, monkeypatch, crowd, block_rows):
     assert near_duplicates.near_duplicates(no_documents).count() == 0
 
 
+def test_bands_find_pairs_at_any_threshold():
+    assert near_duplicates.band_shape(80) == (32, 4)
+    for percent in range(5, 101):
+        bands, rows = near_duplicates.band_shape(percent)
+        assert bands * rows <= near_duplicates.HASHES
+        assert (1 - (percent / 100) ** rows) ** bands <= near_duplicates.BAND_MISS
+
+
 def test_rows_without_an_id_are_filtered_one_by_one(spark):
     texts = {name: " ".join(f"{name}{k}" for k in range(40)) for name in "abcde"}
     halves = texts["e"][: len(texts["e"]) // 2], texts["e"][len(texts["e"]) // 2 :]
