@@ -20,6 +20,8 @@ _BASE = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2**64
 _BASE_INVERSE = pow(_BASE, -1, 1 << 64)
 IS_SPACE = np.zeros(256, bool)
 IS_SPACE[[0x20, *range(0x09, 0x0E)]] = True
+IS_PUNCTUATION = np.ones(256, bool)  # all bytes but ASCII letters and digits and those of other characters
+IS_PUNCTUATION[[*range(ord("0"), ord("9") + 1), *range(ord("A"), ord("Z") + 1), *range(ord("a"), ord("z") + 1), *range(0x80, 0x100)]] = False
 ASCII_LOWER = np.arange(256, dtype=np.uint8)
 ASCII_LOWER[ord("A") : ord("Z") + 1] += 32
 
@@ -92,10 +94,13 @@ class SpanHash:
         return mixed((self._sums[width:] - self._sums[:-width]) * self._down[:count] + _U64(width))
 
 
-def words(raw: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Word starts, word ends and, per text, the index of its first word."""
+def words(raw: np.ndarray, offsets: np.ndarray, between: np.ndarray = IS_SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Word starts, word ends and, per text, the index of its first word.
+
+    ``between`` tells for every byte value whether it separates words.
+    """
     inside = np.zeros(len(raw) + 2, np.int8)
-    inside[1:-1] = ~IS_SPACE[raw]
+    inside[1:-1] = ~between[raw]
     step = np.diff(inside)
     begins = step[:-1] == 1
     stops = step[1:] == -1
