@@ -88,3 +88,37 @@ def table_rank(
         coarse.append((F.substring(F.col(team), 1, team_prefix), False))
     fine = [F.col(team).asc()] + [F.col(c).asc() for c in tie_break]
     return split_rank(df, group_cols, coarse, fine, out, materialize=materialize)
+
+
+def list_order(df: DataFrame, order: Sequence[Column], out: str, previous: dict[str, str] | None = None) -> DataFrame:
+    """Add ``out`` = 1..N over the whole table, sorted by ``order``.
+
+    ``previous`` maps columns to the names under which the row before them in the
+    list gives its value (NULL on the first row).
+
+    The rows are sorted over all tasks and stored with their place in their
+    task's stretch of the list. The stretches' lengths and last rows, one line for
+    each task, give the rest, so no task sees the whole list.
+    """
+    previous = previous or {}
+    shared_work_dir(df.sparkSession)
+    # the upper bits of the id number the task, the lower 33 the row in it
+    placed = df.orderBy(*order).withColumn("_at", F.monotonically_increasing_id()).checkpoint(eager=True)
+    placed = placed.withColumn("_stretch", F.shiftright("_at", 33))
+    last = [F.max_by(F.struct(column), "_at").alias(f"_last_{column}") for column in previous]
+    before = Window.partitionBy(F.lit(0)).orderBy("_stretch")
+    stretches = placed.groupBy("_stretch").agg(F.count(F.lit(1)).alias("_rows"), *last).select(
+        "_stretch", (F.sum("_rows").over(before) - F.col("_rows")).alias("_ahead"),
+        *[F.lag(f"_last_{column}").over(before).alias(f"_last_{column}") for column in previous],
+    )
+    in_stretch = Window.partitionBy("_stretch").orderBy("_at")
+    values = {
+        name: F.coalesce(F.lag(F.struct(column)).over(in_stretch), F.col(f"_last_{column}"))[column]
+        for column, name in previous.items()
+    }
+    position = F.col("_ahead") + (F.col("_at").bitwiseAND(F.lit((1 << 33) - 1))) + 1
+    return (
+        placed.join(F.broadcast(stretches), "_stretch")
+        .withColumns({out: position, **values})
+        .drop("_at", "_stretch", "_ahead", *[f"_last_{column}" for column in previous])
+    )

@@ -98,12 +98,8 @@ def classify_feed(feed: DataFrame, leagues: DataFrame, teams: DataFrame) -> Data
     return rows.withColumn("reject_reason", reason).drop("_league_ok", "_teams_ok")
 
 
-def feed_validation(feed: DataFrame, leagues: DataFrame, teams: DataFrame) -> DataFrame:
-    """Every invalid delivery once, with the first rule it breaks.
-
-    The reported status and league are the delivery's own text.
-    """
-    classified = classify_feed(feed, leagues, teams)
+def rejected_deliveries(classified: DataFrame) -> DataFrame:
+    """The rejected rows of :func:`classify_feed`, each delivery once."""
     return (
         classified.where(F.col("reject_reason").isNotNull())
         .select("game_id", "version", "status", "league", F.col("reject_reason").alias("reason"))
@@ -111,6 +107,14 @@ def feed_validation(feed: DataFrame, leagues: DataFrame, teams: DataFrame) -> Da
     )
 
 
+def feed_validation(feed: DataFrame, leagues: DataFrame, teams: DataFrame) -> DataFrame:
+    """Every invalid delivery once, with the first rule it breaks.
+
+    The reported status and league are the delivery's own text.
+    """
+    return rejected_deliveries(classify_feed(feed, leagues, teams))
+
+
 def valid_deliveries(feed: DataFrame, leagues: DataFrame, teams: DataFrame) -> DataFrame:
     """Valid feed rows, names trimmed, with the feed's columns."""
     classified = classify_feed(feed, leagues, teams)

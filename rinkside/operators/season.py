@@ -12,19 +12,13 @@ from pyspark.sql import functions as F
 
 from rinkside.functions.ranking import table_rank
 from rinkside.operators.selectors import outside_preseason
+from rinkside.schemas import REPORT_TABLE_SCHEMAS
 
 PRESEASON = "preseason"
 
-TEAM_SEASON_METRICS_COLUMNS = [
-    "league", "league_short", "season", "team", "is_current_season", "table_position", "points",
-    "nbr_played", "nbr_win", "nbr_draw", "nbr_lost", "avg_points", "avg_points_home",
-    "avg_points_away", "avg_scored", "avg_conceded", "avg_spectators", "avg_spectators_away",
-]
-HEAD_TO_HEAD_COLUMNS = ["team", "opponent", "games", "avg_points"]
-TEAM_CURRENT_METRICS_COLUMNS = [
-    "team", "league", "table_position", "points", "game_previous", "date_previous",
-    "result_previous", "score_previous", "game_next", "date_next",
-]
+TEAM_SEASON_METRICS_COLUMNS = REPORT_TABLE_SCHEMAS["team_season_metrics"].names
+HEAD_TO_HEAD_COLUMNS = REPORT_TABLE_SCHEMAS["team_headtohead"].names
+TEAM_CURRENT_METRICS_COLUMNS = REPORT_TABLE_SCHEMAS["team_current_metrics"].names
 
 
 def played() -> Column:
@@ -81,36 +75,49 @@ def team_season_metrics(team_games: DataFrame, leagues: DataFrame) -> DataFrame:
     )
 
 
-def head_to_head(team_games: DataFrame) -> DataFrame:
-    """Games met and mean points taken, per team and opponent, outside preseason."""
+def head_to_head_totals(team_games: DataFrame) -> DataFrame:
+    """Games met and points taken, per team and opponent, outside preseason; such totals can be added up."""
     return (
         team_games.where(played() & outside_preseason())
         .groupBy("team", "opponent")
-        .agg(F.count(F.lit(1)).alias("games"), F.avg("points").alias("avg_points"))
-        .select(*HEAD_TO_HEAD_COLUMNS)
+        .agg(F.count(F.lit(1)).alias("games"), F.sum("points").alias("points"))
     )
 
 
-def team_current_metrics(team_games: DataFrame, season_metrics: DataFrame) -> DataFrame:
-    """League, position, points, latest played and next unplayed game per team.
+def head_to_head_means(totals: DataFrame) -> DataFrame:
+    """Games met and mean points taken from their totals."""
+    mean = F.col("points").cast("double") / F.col("games")
+    return totals.withColumn("avg_points", mean).select(*HEAD_TO_HEAD_COLUMNS)
+
 
-    Only rows of the current season outside preseason count. A team with
-    rows in several leagues is placed in the one with most rows, ties to
-    the smaller code. "Latest" and "next" follow date, matchday, game key;
-    no wall clock is read.
+def head_to_head(team_games: DataFrame) -> DataFrame:
+    """Games met and mean points taken, per team and opponent, outside preseason."""
+    return head_to_head_means(head_to_head_totals(team_games))
+
+
+def season_edges(team_games: DataFrame) -> DataFrame:
+    """Per league, season and team outside preseason: number of rows, latest played and earliest unplayed game.
+
+    "Latest" and "earliest" follow date, matchday, game key.
     """
-    season = current_season(team_games)
-    rows = team_games.where(outside_preseason() & (F.col("season") == season))
     order = [F.col("date"), F.col("matchday"), F.col("game_key")]
-    per_league = rows.groupBy("team", "league").agg(
-        F.count(F.lit(1)).alias("_rows"),
-        F.max(F.when(played(), F.struct(*order, "game", "result_details", "score"))).alias("_prev"),
-        F.min(F.when(~played(), F.struct(*order, "game"))).alias("_next"),
+    return team_games.where(outside_preseason()).groupBy("league", "season", "team").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.max(F.when(played(), F.struct(*order, "game", "result_details", "score"))).alias("latest"),
+        F.min(F.when(~played(), F.struct(*order, "game"))).alias("next"),
     )
-    per_team = per_league.groupBy("team").agg(
-        F.min(F.struct((-F.col("_rows")).alias("neg_rows"), F.col("league"))).alias("_home_league"),
-        F.max("_prev").alias("_prev"),
-        F.min("_next").alias("_next"),
+
+
+def current_metrics_of_edges(edges: DataFrame, season_metrics: DataFrame, season: Column) -> DataFrame:
+    """One line per team with a row in ``season``, from its :func:`season_edges` and season metrics.
+
+    A team with rows in several leagues is placed in the one with most rows,
+    ties to the smaller code.
+    """
+    per_team = edges.where(F.col("season") == season).groupBy("team").agg(
+        F.min(F.struct((-F.col("rows")).alias("neg_rows"), F.col("league"))).alias("_home_league"),
+        F.max("latest").alias("_prev"),
+        F.min("next").alias("_next"),
     )
     standing = season_metrics.where(F.col("season") == season).select(
         "league", "team", "table_position", "points"
@@ -128,3 +135,13 @@ def team_current_metrics(team_games: DataFrame, season_metrics: DataFrame) -> Da
             F.col("_next.date").alias("date_next"),
         )
     )
+
+
+def team_current_metrics(team_games: DataFrame, season_metrics: DataFrame) -> DataFrame:
+    """League, position, points, latest played and next unplayed game per team.
+
+    Only rows of the current season outside preseason count; no wall clock is read.
+    """
+    season = current_season(team_games)
+    rows = team_games.where(F.col("season") == season)
+    return current_metrics_of_edges(season_edges(rows), season_metrics, season)

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rinkside.functions.ranking import table_rank
-from rinkside.schemas import TEAM_GAMES_COLUMNS
+from rinkside.schemas import GAME_FEED_SCHEMA, TEAM_GAMES_COLUMNS
 
 # Points of each outcome: regulation win, overtime win, overtime loss, regulation loss, draw.
 DEFAULT_POINTS = {"win": 3, "ot win": 2, "ot loss": 1, "lost": 0, "draw": 1}
@@ -202,3 +202,21 @@ def team_games(current: DataFrame, points: dict[str, int] | None = None) -> Data
     rows = matchday_positions(rows)
     rows = pregame_points(rows)
     return rows.select(*TEAM_GAMES_COLUMNS)
+
+
+def games_of_rows(team_games: DataFrame) -> DataFrame:
+    """The games behind team-game rows, with the columns of current games.
+
+    For reports on a ready-made team-game table. What such a table doesn't hold
+    is NULL: version, delivery time and note. A game not played is 'scheduled'.
+    """
+    played = F.col("game_id").isNotNull()
+    known = {
+        "game_id": F.col("game_key"), "status": F.when(played, "final").otherwise("scheduled"),
+        "home_team": F.col("team"), "away_team": F.col("opponent"),
+        "home_score": F.col("score_team"), "away_score": F.col("score_opponent"),
+        "overtime": F.when(played, F.col("result_details").isin("ot win", "ot loss")),
+        **{name: F.col(name) for name in ("league", "season", "matchday", "date", "periodscore", "spectators")},
+    }
+    columns = [known.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in GAME_FEED_SCHEMA.fields]
+    return team_games.where(F.col("h_a") == "home").select(*columns)

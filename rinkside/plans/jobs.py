@@ -6,7 +6,9 @@ season tables) from the store that :func:`rinkside.plans.refresh.materialized_st
 keeps for those inputs: built once, on first use, and reused while the
 input files are unchanged, so a report runs over the stored team-game table
 (partitioned by season) rather than re-deriving it from the raw feed. Jobs
-that audit the raw deliveries read the feed itself.
+that audit the raw deliveries read the feed itself. All others also take
+:class:`rinkside.sources.report_tables.ReportTables`, ready-made report tables,
+in place of ``data_dir``, and then need no feed.
 """
 
 from __future__ import annotations
@@ -131,6 +133,11 @@ def game_results_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return schedule_ops.game_results(team_games(spark, data_dir))
 
 
+def game_list_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every played game of all leagues in one numbered list."""
+    return schedule_ops.game_list(team_games(spark, data_dir))
+
+
 def matchday_progress_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Positions and points pace through the completed rounds."""
     return schedule_ops.matchday_progress(team_games(spark, data_dir))

@@ -7,9 +7,9 @@ append-only versions on shared storage):
 ``quarantine``     every rejected delivery with its reason
 ``team_games``     the team-game table
 ``team_season_metrics``, ``team_headtohead``, ``team_current_metrics``
-``refresh_state``  what the last incremental refresh applied
-``team_games_parts`` / ``team_games_manifest``  the incrementally refreshed
-                   team-game table: partition files and which version holds each
+
+:mod:`rinkside.plans.live_tables` keeps the same tables current without full
+rebuilds.
 
 Every job is safe to rerun after a stop: inputs are merged by version, so
 applying a delivery twice changes nothing, and a version only becomes
@@ -18,31 +18,18 @@ visible once Spark has committed it.
 
 from __future__ import annotations
 
-from functools import reduce
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rinkside.operators import feed as feed_ops
 from rinkside.operators import season as season_ops
 from rinkside.operators import team_games as tg_ops
+from rinkside.plans.checks import assert_unique
 from rinkside.schemas import CURRENT_GAMES_COLUMNS, TEAM_GAMES_COLUMNS
 from rinkside.sources.feed import feed_paths, load_feed_tables
+from rinkside.sources.report_tables import ReportTables
 from rinkside.sources.store import TableStore, input_fingerprint, new_run_dir, shared_work_dir
 
-LS = ["league", "season"]
-
-
-class DuplicateRowError(RuntimeError):
-    """A table key occurs more than once."""
-
-
-def assert_unique(df: DataFrame, key: list[str], table: str) -> None:
-    """Fail when ``key`` repeats in ``df``; one aggregation over the key columns."""
-    repeated = df.groupBy(*key).count().where(F.col("count") > 1).limit(1).collect()
-    if repeated:
-        raise DuplicateRowError(f"{table}: key {key} repeats, e.g. {repeated[0].asDict()}")
-
 
 def ingest_feed(store: TableStore, feed: DataFrame, leagues: DataFrame, teams: DataFrame) -> DataFrame:
     """Quarantine invalid deliveries and upsert valid ones into ``current_games``.
@@ -108,6 +95,8 @@ def daily_refresh(spark: SparkSession, data_dir: str, store_root: str) -> DataFr
     return spark.createDataFrame(rows, "table string, version int, row_count long")
 
 
+# Stored tables are rebuilt when the rules behind them change: raise this number with every such change.
+DERIVATION = 2
 SEASON_TABLES = ("team_season_metrics", "team_headtohead", "team_current_metrics")
 
 
@@ -120,7 +109,7 @@ def materialized_store(spark: SparkSession, data_dir: str) -> TableStore:
     from the ones already stored; an interrupted build is simply redone.
     """
     paths = list(feed_paths(data_dir).values())
-    store = TableStore(spark, f"{shared_work_dir(spark)}/rinkside/tables-{input_fingerprint(spark, paths)}")
+    store = TableStore(spark, f"{shared_work_dir(spark)}/rinkside/tables-{DERIVATION}-{input_fingerprint(spark, paths)}")
     if all(store.latest_version(name) is not None for name in ("current_games", "team_games", *SEASON_TABLES)):
         return store
     inputs = load_feed_tables(spark, data_dir)
@@ -135,192 +124,14 @@ def materialized_store(spark: SparkSession, data_dir: str) -> TableStore:
     return store
 
 
-def stored_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One derived table for the inputs in ``data_dir``, built on first use."""
+def stored_table(spark: SparkSession, data_dir: str | ReportTables, name: str) -> DataFrame:
+    """One derived table: for the inputs in ``data_dir``, built on first use, or from ready-made tables."""
+    if isinstance(data_dir, ReportTables):
+        return tg_ops.games_of_rows(data_dir.team_games) if name == "current_games" else getattr(data_dir, name)
     table = materialized_store(spark, data_dir).read(name)
     return table.select(*TEAM_GAMES_COLUMNS) if name == "team_games" else table
 
 
-PARTS = "team_games_parts"
-MANIFEST = "team_games_manifest"
-LEAGUE_BUCKETS = 64
-
-
-def league_bucket(league: Column) -> Column:
-    """A stable bucket of the league code: with season, the unit of rewriting."""
-    return F.pmod(F.xxhash64(league), F.lit(LEAGUE_BUCKETS)).cast("int")
-
-
-def partition_key(season: Column, bucket: Column) -> Column:
-    """One text key per (season, league bucket) partition."""
-    return F.concat_ws("#", season, bucket.cast("string"))
-
-
-def _pairs_filter(pairs) -> Column:
-    """Rows of the given (season, bucket) partitions: one IN over partition columns only,
-    planned as a hash-set lookup and used for partition pruning."""
-    keys = sorted({f"{season}#{bucket}" for season, bucket in pairs})
-    if not keys:
-        return F.lit(False)
-    return partition_key(F.col("season"), F.col("league_bucket")).isin(*keys)
-
-
-def read_partitioned_team_games(store: TableStore, manifest_version: int) -> DataFrame:
-    """The team-game table assembled from the partitions the manifest names.
-
-    The manifest has one row per (season, league bucket): at most seasons
-    times buckets rows, so it is read on the driver; every partition is read
-    from the version that last wrote it, with partition pruning.
-    """
-    return _stored_parts(store, manifest_version).select(*TEAM_GAMES_COLUMNS)
-
-
-def _stored_parts(store: TableStore, manifest_version: int) -> DataFrame:
-    """The rows of :func:`read_partitioned_team_games` with their ``league_bucket``."""
-    entries = store.read(MANIFEST, manifest_version).collect()
-    by_version: dict[int, list] = {}
-    for e in entries:
-        by_version.setdefault(e["version"], []).append((e["season"], e["league_bucket"]))
-    parts = [
-        store.read(PARTS, version).where(_pairs_filter(pairs)).select(*TEAM_GAMES_COLUMNS, "league_bucket")
-        for version, pairs in sorted(by_version.items())
-    ]
-    if not parts:
-        rows = tg_ops.team_games(store.read("current_games").limit(0))
-        return store.spark.createDataFrame([], rows.withColumn("league_bucket", league_bucket(F.col("league"))).schema)
-    return reduce(lambda a, b: a.unionByName(b), parts)
-
-
-def _write_parts(store: TableStore, rows: DataFrame, keep: list[tuple]) -> int:
-    """Write ``rows`` as a new parts version and a manifest naming it.
-
-    ``keep`` lists (season, bucket, version) entries carried over unchanged.
-    The ``rebalance`` hint lets adaptive execution split a large partition
-    over several tasks and merge small ones, so the partitioned write makes
-    neither one huge file nor thousands of tiny ones.
-    """
-    rows = rows.withColumn("league_bucket", league_bucket(F.col("league")))
-    schema = rows.schema
-    version = store.write(PARTS, rows.hint("rebalance", "season", "league_bucket"),
-                          partition_by=["season", "league_bucket"])
-    written = (
-        store.spark.read.schema(schema).parquet(store.version_dir(PARTS, version))
-        .select("season", "league_bucket").distinct().collect()
-    )
-    entries = list(keep) + [(r["season"], r["league_bucket"], version) for r in written]
-    manifest = store.spark.createDataFrame(entries, "season string, league_bucket int, version int")
-    return store.write(MANIFEST, manifest.coalesce(1))
-
-
-def _stored_state(store: TableStore):
-    state = store.read("refresh_state")
-    if state is None:
-        return None
-    return state.orderBy(F.col("applied_at_version").desc()).first()
-
-
-def incremental_refresh(store: TableStore, feed: DataFrame, leagues: DataFrame, teams: DataFrame) -> DataFrame:
-    """Apply feed rows not yet applied to the stored team-game table.
-
-    The state row records the feed position applied so far (the greatest
-    ``updated_at``), the ``current_games`` version built from it and the
-    manifest of the team-game partitions. New rows are those at or after
-    that position; re-reading the boundary is harmless because merging by
-    version is idempotent.
-
-    The team-game table is stored in (season, league bucket) partitions.
-    Only league-seasons touched by a winning delivery (or by the delivery it
-    replaces) are rebuilt, with the full team-game operators; only their
-    partitions are rewritten, into a new parts version, together with the
-    untouched league-seasons that share them. Every other partition stays
-    where it is and the new manifest points to it. Nothing is overwritten,
-    so a stop at any point leaves the last committed state readable, and a
-    rerun starts again from the recorded versions.
-    Without a state, or if no row had arrived yet, the whole feed is applied.
-    The state is recorded only after the new table's keys were checked.
-    """
-    state = _stored_state(store)
-    if state is None:
-        new_rows, base_current, applied_to = feed, None, None
-    else:
-        applied_to = state["applied_to"]
-        new_rows = feed if applied_to is None else feed.where(F.col("updated_at") >= F.lit(applied_to))
-        base_current = store.read("current_games", state["current_games_version"])
-
-    classified = feed_ops.classify_feed(new_rows, leagues, teams).checkpoint()
-    valid = feed_ops.latest_version(
-        classified.where(F.col("reject_reason").isNull()).select(*CURRENT_GAMES_COLUMNS)
-    )
-    merged = feed_ops.merge_current_games(base_current, valid)
-    current_version = store.write("current_games", merged)
-    current = store.read("current_games", current_version)
-
-    if base_current is None:
-        manifest_version = _write_parts(store, tg_ops.team_games(current), keep=[])
-    else:
-        old = base_current.select("game_id", F.col("version").alias("_old_version"),
-                                  F.col("league").alias("_old_league"), F.col("season").alias("_old_season"))
-        winners = valid.join(old, on="game_id", how="left").where(
-            F.col("_old_version").isNull() | (F.col("version") > F.col("_old_version"))
-        )
-        changed = (
-            winners.select(*LS)
-            .unionByName(winners.where(F.col("_old_league").isNotNull())
-                         .select(F.col("_old_league").alias("league"), F.col("_old_season").alias("season")))
-            .distinct()
-            .checkpoint()
-        )
-        touched = {
-            (r["season"], r["league_bucket"])
-            for r in changed.select("season", league_bucket(F.col("league")).alias("league_bucket")).distinct().collect()
-        }
-        manifest = store.read(MANIFEST, state["manifest_version"]).collect()
-        keep = [(e["season"], e["league_bucket"], e["version"]) for e in manifest
-                if (e["season"], e["league_bucket"]) not in touched]
-        base = _stored_parts(store, state["manifest_version"])
-        neighbours = base.where(_pairs_filter(sorted(touched))).select(*TEAM_GAMES_COLUMNS).join(changed, on=LS, how="left_anti")
-        # Dealt by game, so that a whole preseason does not stay in the task that looked it up.
-        rebuilt = tg_ops.team_games(current.join(changed, on=LS, how="left_semi").repartition("game_id"))
-        manifest_version = _write_parts(store, neighbours.unionByName(rebuilt), keep=keep)
-
-    position = classified.agg(F.max("updated_at")).first()[0]
-    if applied_to is not None and (position is None or position < applied_to):
-        position = applied_to
-    result = read_partitioned_team_games(store, manifest_version)
-    assert_unique(result.select(*tg_ops.ROW_KEY), tg_ops.ROW_KEY, "team_games")
-    _record_state(store, position, current_version, manifest_version)
-    return result
-
-
-def _record_state(store: TableStore, applied_to, current_version: int, manifest_version: int) -> None:
-    state_version = (store.latest_version("refresh_state") or 0) + 1
-    store.write(
-        "refresh_state",
-        store.spark.createDataFrame(
-            [(applied_to, current_version, manifest_version, state_version)],
-            "applied_to timestamp, current_games_version int, manifest_version int, applied_at_version int",
-        ),
-    )
-
-
-def compact_team_games(store: TableStore) -> DataFrame:
-    """Rewrite the incrementally refreshed team-game table as one parts version.
-
-    Refreshes leave each partition in the version that last wrote it, so
-    after many refreshes a read unions many versions and small files.
-    Compaction writes every partition once into a new version with a
-    manifest naming only it, and records that manifest in the refresh state.
-    The older versions stay where they are.
-    """
-    state = _stored_state(store)
-    if state is None:
-        raise ValueError("nothing to compact: no incremental refresh has run on this store")
-    rows = read_partitioned_team_games(store, state["manifest_version"])
-    manifest_version = _write_parts(store, rows, keep=[])
-    _record_state(store, state["applied_to"], state["current_games_version"], manifest_version)
-    return read_partitioned_team_games(store, manifest_version)
-
-
 def ingest_game_feed_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the whole feed into a fresh store and return the current games."""
     store = TableStore(spark, new_run_dir(spark, "ingest"))

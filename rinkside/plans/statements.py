@@ -389,6 +389,19 @@ SELECT league, season, game_id, game_order, date,
 FROM ordered
 """
 
+GAME_LIST_SQL = "WITH " + TEAM_GAMES_CTES + """,
+listed AS (
+  SELECT *, row_number() OVER w AS game_order, lag(date) OVER w AS date_before
+  FROM team_games WHERE h_a = 'home' AND game_id IS NOT NULL
+  WINDOW w AS (ORDER BY league, date DESC, team, game_id)
+)
+SELECT game_order, league, season, date,
+       CASE WHEN date_before IS NULL OR date_before <> date THEN strftime(date, '%Y-%m-%d') ELSE '' END
+         AS date_adjusted,
+       team, score_team, periodscore, score_opponent, opponent, game_id
+FROM listed
+"""
+
 PROGRESS_CTES = TEAM_GAMES_CTES + """,
 cut AS (
   SELECT league, season, min(matchday) FILTER (WHERE game_id IS NULL) AS m FROM team_games GROUP BY ALL

@@ -5,8 +5,10 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from rinkside.operators.feed import feed_validation
 from rinkside.plans import jobs
 from rinkside.plans.refresh import stored_table
+from rinkside.sources.feed import load_feed_tables
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF")
 
@@ -35,7 +37,8 @@ def test_windows_are_partitioned(spark, small_dir):
 
 
 def test_feed_scan_reads_only_needed_columns(spark, small_dir):
-    plan = _plan(jobs.feed_validation_job(spark, small_dir))
+    inputs = load_feed_tables(spark, small_dir)
+    plan = _plan(feed_validation(inputs.game_feed, inputs.leagues, inputs.teams))
     scans = [line for line in plan.splitlines() if "FileScan parquet" in line and "game_feed" in line]
     assert scans
     assert all("note" not in line and "spectators" not in line for line in scans), scans

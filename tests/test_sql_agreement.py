@@ -26,6 +26,7 @@ CASES = {
     "standings_by_matchday": (jobs.standings_by_matchday_job, sql.STANDINGS_BY_MATCHDAY_SQL),
     "result_badges": (jobs.result_badges_job, sql.RESULT_BADGES_SQL),
     "game_results": (jobs.game_results_job, sql.GAME_RESULTS_SQL),
+    "game_list": (jobs.game_list_job, sql.GAME_LIST_SQL),
     "matchday_progress": (jobs.matchday_progress_job, sql.MATCHDAY_PROGRESS_SQL),
     "latest_position": (jobs.latest_position_job, sql.LATEST_POSITION_SQL),
     "series_extent": (jobs.series_extent_job, sql.SERIES_EXTENT_SQL),
