@@ -85,6 +85,13 @@ def outcome_details(score_team: Column, score_opponent: Column, overtime: Column
     )
 
 
+def outcome_points(details: Column, points: dict[str, int] | None = None) -> Column:
+    """Points of an outcome; ``points`` overrides the default 3-2-1-0 scheme (draw 1)."""
+    scheme = {**DEFAULT_POINTS, **(points or {})}
+    point_map = F.create_map(*[x for k, v in scheme.items() for x in (F.lit(k), F.lit(v))])
+    return F.try_element_at(point_map, details).cast("int")
+
+
 def _flag(details: Column, value: str) -> Column:
     return (details == value).cast("int")
 
@@ -96,9 +103,7 @@ def score_outcomes(rows: DataFrame, points: dict[str, int] | None = None) -> Dat
     regulation). Unplayed rows get NULL in all eight columns. ``points``
     overrides the default 3-2-1-0 scheme (draw 1).
     """
-    scheme = {**DEFAULT_POINTS, **(points or {})}
     details = F.col("result_details")
-    point_map = F.create_map(*[x for k, v in scheme.items() for x in (F.lit(k), F.lit(v))])
     with_details = rows.withColumn(
         "result_details",
         F.when(
@@ -114,7 +119,7 @@ def score_outcomes(rows: DataFrame, points: dict[str, int] | None = None) -> Dat
             "draw": _flag(details, "draw"),
             "ot_win": _flag(details, "ot win"),
             "ot_lost": _flag(details, "ot loss"),
-            "points": F.try_element_at(point_map, details).cast("int"),
+            "points": outcome_points(details, points),
         }
     )
 

@@ -19,7 +19,10 @@ from rinkside.operators import badges as badge_ops
 from rinkside.operators import comparison as comparison_ops
 from rinkside.operators import distribution as dist_ops
 from rinkside.operators import feed as feed_ops
+from rinkside.operators import name_repair as name_ops
 from rinkside.operators import outlook as outlook_ops
+from rinkside.operators import published as published_ops
+from rinkside.operators import ratings as rating_ops
 from rinkside.operators import schedule as schedule_ops
 from rinkside.operators import standings as standings_ops
 from rinkside.operators import team_games as tg_ops
@@ -256,3 +259,20 @@ def finish_odds_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Final zones of the teams that stood at each position after each matchday."""
     rows = team_games(spark, data_dir)
     return outlook_ops.finish_odds(rows, standings_ops.standings_by_matchday(rows), standings_ops.standings(rows))
+
+
+def team_ratings_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rating of every team and season by goal difference, adjusted for its opponents."""
+    return rating_ops.team_ratings(team_games(spark, data_dir))
+
+
+def table_as_published_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every league table as it was known on every past day."""
+    t = load_feed_tables(spark, data_dir)
+    return published_ops.table_as_published(feed_ops.valid_deliveries(t.game_feed, t.leagues, t.teams))
+
+
+def team_name_suggestions_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Registered clubs that the unknown team names of rejected deliveries most likely stand for."""
+    t = load_feed_tables(spark, data_dir)
+    return name_ops.team_name_suggestions(feed_ops.classify_feed(t.game_feed, t.leagues, t.teams), t.teams)
