@@ -15,10 +15,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rinkside.operators import attendance as attendance_ops
 from rinkside.operators import badges as badge_ops
 from rinkside.operators import comparison as comparison_ops
 from rinkside.operators import distribution as dist_ops
+from rinkside.operators import elimination as elimination_ops
 from rinkside.operators import feed as feed_ops
+from rinkside.operators import form as form_ops
 from rinkside.operators import name_repair as name_ops
 from rinkside.operators import outlook as outlook_ops
 from rinkside.operators import published as published_ops
@@ -276,3 +279,19 @@ def team_name_suggestions_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Registered clubs that the unknown team names of rejected deliveries most likely stand for."""
     t = load_feed_tables(spark, data_dir)
     return name_ops.team_name_suggestions(feed_ops.classify_feed(t.game_feed, t.leagues, t.teams), t.teams)
+
+
+def attendance_cube_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Attendance and share of seats filled at every level of detail."""
+    clubs = load_feed_tables(spark, data_dir).teams
+    return attendance_ops.attendance_cube(attendance_ops.attendance_cells(current_games(spark, data_dir), clubs))
+
+
+def form_change_points_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stretches of steady form of every team."""
+    return form_ops.form_change_points(team_games(spark, data_dir))
+
+
+def exact_elimination_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Best and worst place that every team can still reach."""
+    return elimination_ops.exact_elimination(team_games(spark, data_dir))
