@@ -16,8 +16,9 @@ import pyarrow as pa
 SLICE_BYTES = 1 << 20
 
 _U64 = np.uint64
-_BASE = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2**64
-_BASE_INVERSE = pow(_BASE, -1, 1 << 64)
+_BASE = 0x9E3779B97F4A7C15
+_PRIME = (1 << 31) - 1
+_POINTS = (1_732_584_193, 271_733_878)  # where the two polynomials of a fingerprint are evaluated
 IS_SPACE = np.zeros(256, bool)
 IS_SPACE[[0x20, *range(0x09, 0x0E)]] = True
 IS_PUNCTUATION = np.ones(256, bool)  # all bytes but ASCII letters and digits and those of other characters
@@ -61,37 +62,60 @@ def mixed(values: np.ndarray) -> np.ndarray:
 
 
 _BYTE_CODES = mixed(np.arange(1, 257, dtype=_U64) * _U64(_BASE))
-_powers = [np.ones(1, _U64), np.ones(1, _U64)]
+_powers = [[np.ones(1, _U64), np.ones(1, _U64)] for _ in _POINTS]
 
 
-def _power_tables(length: int) -> list[np.ndarray]:
-    if len(_powers[0]) < length:
-        size = 1 << int(length - 1).bit_length()
-        for i, base in enumerate((_BASE, _BASE_INVERSE)):
-            table = np.full(size, base, _U64)
-            table[0] = 1
-            _powers[i] = np.multiply.accumulate(table)
+def _reduced(values: np.ndarray) -> np.ndarray:
+    """``values`` modulo the prime; numpy divides by a constant much faster than it takes remainders."""
+    rest = values // _U64(_PRIME)
+    rest *= _U64(_PRIME)
+    return np.subtract(values, rest, out=rest)
+
+
+def _power_tables(length: int) -> list[list[np.ndarray]]:
+    """For each polynomial the powers of its point and those of the point's inverse."""
+    while len(_powers[0][0]) < length:
+        for tables, point in zip(_powers, _POINTS, strict=True):
+            for i, base in enumerate((point, pow(point, -1, _PRIME))):
+                step = _U64(pow(base, len(tables[i]), _PRIME))
+                tables[i] = np.concatenate([tables[i], _reduced(tables[i] * step)])
     return _powers
 
 
 class SpanHash:
-    """64-bit fingerprints of any span of a symbol sequence in constant time."""
+    """Fingerprints of any span of a symbol sequence in constant time.
+
+    A fingerprint joins two polynomials over the symbols modulo a prime. (Modulo a
+    power of two they would be faster, but some long sequences of two symbols would
+    always have equal ones.)
+    """
 
     def __init__(self, symbols: np.ndarray):
-        codes = _BYTE_CODES[symbols] if symbols.dtype == np.uint8 else symbols
-        up, self._down = _power_tables(len(codes) + 1)
-        self._sums = np.zeros(len(codes) + 1, _U64)
-        np.cumsum(codes * up[: len(codes)], out=self._sums[1:])
+        codes = _BYTE_CODES if symbols.dtype == np.uint8 else symbols
+        halves = [_reduced(codes & _U64(0xFFFFFFFF)), _reduced(codes >> _U64(32))]
+        if symbols.dtype == np.uint8:
+            halves = [half[symbols] for half in halves]
+        self._sums, self._down = [], []
+        for half, (up, down) in zip(halves, _power_tables(len(symbols) + 1), strict=True):
+            half *= up[: len(symbols)]
+            sums = np.zeros(len(symbols) + 1, _U64)
+            np.cumsum(_reduced(half), out=sums[1:])
+            self._sums.append(sums)
+            self._down.append(down)
+
+    def _joined(self, differences: list[np.ndarray], start: np.ndarray | slice, length: np.ndarray | int) -> np.ndarray:
+        one, two = (_reduced(_reduced(part) * down[start]) for part, down in zip(differences, self._down, strict=True))
+        return mixed((one << _U64(32) | two) + np.asarray(length).astype(_U64) * _U64(_BASE))
 
     def spans(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
-        return mixed((self._sums[end] - self._sums[start]) * self._down[start] + (end - start).astype(_U64))
+        return self._joined([sums[end] - sums[start] for sums in self._sums], start, end - start)
 
     def windows(self, width: int) -> np.ndarray:
         """Fingerprint of the window of ``width`` symbols at every start."""
-        count = len(self._sums) - width
+        count = len(self._sums[0]) - width
         if count <= 0:
             return np.zeros(0, _U64)
-        return mixed((self._sums[width:] - self._sums[:-width]) * self._down[:count] + _U64(width))
+        return self._joined([sums[width:] - sums[:-width] for sums in self._sums], slice(count), width)
 
 
 def words(raw: np.ndarray, offsets: np.ndarray, between: np.ndarray = IS_SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rinkside.llm.storage import saved, table
+from rinkside.llm.storage import free_name, numbered, saved, saved_alone, table
 
 SHINGLE_WORDS = 5
 BROADCAST_SHINGLES = 1_000_000
@@ -94,15 +94,21 @@ def find_items(documents: DataFrame, items: DataFrame, percent: int = 80, width:
     )
 
 
-def decontaminated(documents: DataFrame, items: DataFrame, percent: int = 80) -> DataFrame:
+def decontaminated(documents: DataFrame, items: DataFrame, percent: int = 80, stored: bool = False) -> DataFrame:
     """The rows of ``documents`` that hold no item, with all their columns.
 
     Every row is judged by its own text, whether or not it has an id of its own.
+    Say ``stored`` if ``documents`` is a table as read from files; it need not be copied then.
     """
-    numbered = saved(documents.withColumn("_row", F.monotonically_increasing_id()), "numbered")
-    found = find_items(numbered.select(F.col("_row").alias("doc_id"), "text"), items, percent)
-    found = saved(found.select(F.col("doc_id").alias("_row")).distinct(), "contaminated")
-    return numbered.join(found, "_row", "left_anti").select(*documents.columns)
+    number = free_name(documents, "row_number")
+    rows = numbered(documents, number, stored)
+
+    def found_rows() -> DataFrame:
+        found = find_items(rows.select(F.col(number).alias("doc_id"), "text"), items, percent)
+        return found.select(F.col("doc_id").alias(number)).distinct()
+
+    found = saved_alone(documents.sparkSession, found_rows, "contaminated")
+    return rows.join(found, number, "left_anti").select(*documents.columns)
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -121,12 +121,17 @@ def language_labels(documents: DataFrame) -> DataFrame:
 
 
 def mixed(documents: DataFrame, weights: dict[str, float] = LANGUAGE_WEIGHTS) -> DataFrame:
-    """``documents`` with rows repeated so that languages have their target weights; none is lost."""
-    numbered = saved(documents.withColumn("_row", F.monotonically_increasing_id()), "numbered")
-    rates = mixed_rates(numbered.select("_row", "doc_id", "text"), language_labels(documents), weights, least=1.0)
-    more = rates.where("copies > 1").select("_row", F.col("copies").alias("_copies"))
-    copies = F.explode(F.sequence(F.lit(1), F.coalesce("_copies", F.lit(1))))
-    return numbered.join(more, "_row", "left").withColumn("_copy", copies).select(*documents.columns)
+    """``documents`` with rows repeated so that languages have their target weights; none is lost.
+
+    Rates are rounded up or down by a hash of the whole row, so rows may share an id or have none.
+    """
+    model = train_domains(language_labels(documents), list(weights))
+    rate = fit_rates(saved(memberships(documents.select("text"), model), "memberships"), weights, least=1.0)
+    # the row goes through the classifier once more as one column, and is repeated where it is
+    rows = memberships(documents.select(F.struct(*documents.columns).alias("row"), "text"), model).withColumn("rate", rate)
+    chance = F.pmod(F.xxhash64("row", F.lit("copies")), F.lit(1 << 20)) / F.lit(float(1 << 20))
+    copies = F.floor("rate") + F.when(chance < F.col("rate") - F.floor("rate"), 1).otherwise(0)
+    return rows.select("row", F.explode(F.sequence(F.lit(1), copies.cast("int"))).alias("copy")).select("row.*")
 
 
 def document_rates(spark: SparkSession, data_dir: str) -> DataFrame:

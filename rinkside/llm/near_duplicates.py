@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from rinkside.llm.arrays import ASCII_LOWER, SpanHash, mixed, words
 from rinkside.llm.components import components
-from rinkside.llm.storage import saved, table
+from rinkside.llm.storage import free_name, numbered, saved, saved_alone, table
 from rinkside.llm.texts import map_texts
 
 BAND_MISS = 5e-8  # accepted chance that a pair at the threshold misses all bands
@@ -342,20 +342,27 @@ def _stored_sets(width: int):
     return store
 
 
-def without_near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
+def without_near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80, stored: bool = False) -> DataFrame:
     """One row of each group of near duplicates, with all its columns.
 
     Rows are told apart by their place in the table, so those without an id,
     or with the same one, are judged one by one. The smallest doc_id of a group
-    stays; a row without an id stays only if the whole group has none.
+    stays; a row without an id stays only if the whole group has none. Say
+    ``stored`` if ``documents`` is a table as read from files; it need not be copied then.
     """
-    numbered = saved(documents.withColumn("_row", F.monotonically_increasing_id()), "numbered")
-    found = near_duplicates(numbered.select(F.col("_row").alias("doc_id"), "text"), width, percent)
-    groups = found.select(F.col("doc_id").alias("_row"), "component_id").join(numbered.select("_row", "doc_id"), "_row")
-    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row"))
-    kept = groups.groupBy("component_id").agg(first.alias("first")).select("first._row")
-    lost = saved(groups.select("_row").join(kept, "_row", "left_anti"), "near-duplicates")
-    return numbered.join(lost, "_row", "left_anti").select(*documents.columns)
+    number = free_name(documents, "row_number")
+    rows = numbered(documents, number, stored)
+
+    def lost_rows() -> DataFrame:
+        found = near_duplicates(rows.select(F.col(number).alias("doc_id"), "text"), width, percent)
+        names = rows.select(F.col(number).alias("row"), "doc_id")
+        groups = found.select(F.col("doc_id").alias("row"), "component_id").join(names, "row")
+        first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row"))
+        kept = groups.groupBy("component_id").agg(first.alias("first")).select("first.row")
+        return groups.select("row").join(kept, "row", "left_anti").withColumnRenamed("row", number)
+
+    lost = saved_alone(documents.sparkSession, lost_rows, "near-duplicates")
+    return rows.join(lost, number, "left_anti").select(*documents.columns)
 
 
 def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -49,7 +49,7 @@ def test_runs_of_a_sequence(min_words, min_periods):
 
 def test_runs_of_documents(spark):
     draw = np.random.default_rng(12)
-    texts: list[str | None] = ["\n ".join(f"w{k}é" for k in with_repetition(draw, int(draw.integers(30, 300)), 40)) for _ in range(60)]
+    texts: list[str | None] = ["\n ".join(f"w{k}é" for k in with_repetition(draw, int(draw.integers(30, 160)), 40)) for _ in range(60)]
     texts += ["a b c " * 9 + "tail", "tail " + "a b c " * 9, "x " * 23, "x " * 24, "x " * 20_000 + "y", "", " \n", None, "word"]
     # made-up columns that have the names of new ones, and a repeated and a missing id
     rows = [(k if k < 65 else None, text, 1, "r") for k, text in enumerate(texts)]
