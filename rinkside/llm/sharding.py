@@ -1,13 +1,13 @@
 """Deal documents into shards of equal size by vector bin packing.
 
 Equal texts form a group, and a group stays together in one shard unless it
-would fill more than a quarter of it. Small groups are gathered into a fixed
+is too large for one. Small groups are gathered into a fixed
 number of lots, each with a vector of bytes, tokens and rows; a larger group
 is a load of its own. The loads are placed one by one, largest first, in the
 shard where the dot product of the load's vector with the shard's residual
-capacity is highest, and placed again once all are in. A group above a quarter of a shard is cut by id into
-loads of about that size, so no text, however often it occurs, can unbalance
-a shard.
+capacity is highest, and placed again once all are in. A group that exceeds a
+whole shard is cut by id into loads of a quarter of one, so no text, however
+often it occurs, can unbalance a shard.
 
 Rows are numbered lot by lot. A large group has several lots, which share its
 place, so that it does not fill a task.
@@ -25,7 +25,7 @@ from rinkside.llm.storage import saved, table
 ROW_OVERHEAD = 8
 ROUNDS = 5
 LOTS_PER_SHARD = 512
-WHOLE_LOTS = LOTS_PER_SHARD // 4  # a group of up to this many lots, a quarter of a shard, is never split
+CUT_LOTS = LOTS_PER_SHARD // 4  # a group that no shard can hold is cut into loads of this many lots
 
 
 def pack_vectors(loads: np.ndarray, bins: int) -> np.ndarray:
@@ -52,11 +52,15 @@ def pack_vectors(loads: np.ndarray, bins: int) -> np.ndarray:
     return placed
 
 
-def _load_of(lots: np.ndarray, first: np.ndarray) -> np.ndarray:
-    """The load that each lot is placed with; ``first`` holds the first lot of each large group, ascending."""
+def _load_of(lots: np.ndarray, first: np.ndarray, parts: np.ndarray) -> np.ndarray:
+    """The load that each lot is placed with, named by its first lot.
+
+    ``first`` holds the first lot of each large group, ascending, and ``parts`` how many lots it has.
+    """
     group = np.searchsorted(first, lots, side="right") - 1
     begin = np.where(group >= 0, np.append(first, 0)[group], lots)
-    return begin + (lots - begin) // WHOLE_LOTS
+    too_large = (group >= 0) & (np.append(parts, 0)[group] > LOTS_PER_SHARD)
+    return np.where(too_large, lots - (lots - begin) % CUT_LOTS, begin)
 
 
 def shard(documents: DataFrame, shards: int = 24) -> DataFrame:
@@ -66,7 +70,7 @@ def shard(documents: DataFrame, shards: int = 24) -> DataFrame:
     (0, 1, ... within the shard) and returns them with doc_id. A null text
     counts as no bytes and no tokens; null or repeated ids are dealt out like
     any other row. Shards are near equal in bytes, tokens and rows, and equal
-    texts share a shard unless they exceed a quarter of it.
+    texts share a shard unless they exceed a whole one.
     """
     spark = documents.sparkSession
     text = F.coalesce("text", F.lit(""))
@@ -99,7 +103,7 @@ def shard(documents: DataFrame, shards: int = 24) -> DataFrame:
     if sums.empty:
         sums["shard"], sums["offset"] = 0, 0
     else:
-        load = _load_of(sums["lot"].to_numpy(), large["first"].to_numpy())
+        load = _load_of(sums["lot"].to_numpy(), large["first"].to_numpy(), large["parts"].to_numpy())
         together = sums.groupby(load)[["size", "tokens", "rows"]].sum()
         sums["shard"] = pd.Series(pack_vectors(together.to_numpy(float), shards), together.index).loc[load].to_numpy()
         sums["offset"] = sums.groupby("shard")["rows"].cumsum() - sums["rows"]
