@@ -27,6 +27,7 @@ from rinkside.operators import outlook as outlook_ops
 from rinkside.operators import published as published_ops
 from rinkside.operators import ratings as rating_ops
 from rinkside.operators import schedule as schedule_ops
+from rinkside.operators import similar as similar_ops
 from rinkside.operators import standings as standings_ops
 from rinkside.operators import team_games as tg_ops
 from rinkside.operators import teams as teams_ops
@@ -295,3 +296,8 @@ def form_change_points_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def exact_elimination_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Best and worst place that every team can still reach."""
     return elimination_ops.exact_elimination(team_games(spark, data_dir))
+
+
+def similar_seasons_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five team seasons whose points grew most like those of each team's season."""
+    return similar_ops.similar_seasons(team_games(spark, data_dir), team_season_metrics(spark, data_dir))

@@ -676,3 +676,37 @@ UNION ALL
 SELECT team, league, season, 'avg_points', avg_points::DOUBLE FROM team_season_metrics
 WHERE league <> 'preseason'
 """
+
+SIMILAR_SEASONS_SQL = "WITH " + SEASON_CTES + PROGRESS_CTES.removeprefix(TEAM_GAMES_CTES) + """,
+members AS (SELECT DISTINCT league, season, team FROM progress WHERE league <> 'preseason'),
+rounds AS (
+  SELECT *, max(matchday) OVER (PARTITION BY league, season) AS last_round
+  FROM (SELECT DISTINCT league, season, matchday FROM progress WHERE league <> 'preseason')
+),
+course AS (
+  SELECT m.league, m.season, m.team, d.matchday, coalesce(sum(t.points), 0)::BIGINT AS total
+  FROM members m CROSS JOIN (SELECT DISTINCT matchday FROM rounds) d
+  LEFT JOIN team_games t ON t.league = m.league AND t.season = m.season AND t.team = m.team
+    AND t.matchday <= d.matchday AND t.game_id IS NOT NULL
+  GROUP BY ALL
+),
+compared AS (
+  SELECT a.league, a.season, a.team, b.league AS similar_league, b.season AS similar_season, b.team AS similar_team,
+         sum((a.total - b.total) * (a.total - b.total))::BIGINT AS distance
+  FROM course a JOIN rounds r USING (league, season, matchday)
+  JOIN course b ON b.matchday = a.matchday AND (b.league, b.season, b.team) <> (a.league, a.season, a.team)
+  JOIN (SELECT DISTINCT league, season, last_round FROM rounds) l ON l.league = b.league AND l.season = b.season
+  WHERE l.last_round >= r.last_round
+  GROUP BY ALL
+),
+numbered AS (
+  SELECT *, CAST(row_number() OVER (PARTITION BY league, season, team
+    ORDER BY distance, similar_season, similar_league, similar_team) AS INT) AS rank
+  FROM compared
+)
+SELECT n.league, n.season, n.team, n.rank, similar_league, similar_season, similar_team, distance,
+       m.table_position AS similar_position
+FROM numbered n LEFT JOIN team_season_metrics m
+  ON m.league = similar_league AND m.season = similar_season AND m.team = similar_team
+WHERE n.rank <= 5
+"""

@@ -44,6 +44,7 @@ CASES = {
     "team_status": (jobs.team_status_job, sql.TEAM_STATUS_SQL),
     "team_comparison": (jobs.team_comparison_job, sql.TEAM_COMPARISON_SQL),
     "metric_transpose": (jobs.metric_transpose_job, sql.METRIC_TRANSPOSE_SQL),
+    "similar_seasons": (jobs.similar_seasons_job, sql.SIMILAR_SEASONS_SQL),
 }
 
 
@@ -54,7 +55,7 @@ def test_matches_sql_on_small_data(spark, small_dir, name):
 
 
 ODD_CASES = ["feed_validation", "build_team_games", "standings", "standings_by_matchday",
-             "point_distribution", "score_corrections", "team_current_metrics", "team_comparison"]
+             "point_distribution", "score_corrections", "team_current_metrics", "team_comparison", "similar_seasons"]
 
 
 @pytest.mark.parametrize("name", [n for n in ODD_CASES if n in CASES])
