@@ -233,7 +233,7 @@ def test_cross_entropy_difference_prefers_the_target(spark, no_documents):
     rows = [(k, " ".join(draw.choice(words[k % 2 == 0], 40)), k % 2 == 0) for k in range(200)] + [(200, "", False), (201, None, False)]
     table = spark.createDataFrame(rows, "doc_id long, text string, target boolean")
     counts = language_model.count_ngrams(table)
-    assert counts.agg(F.sum(F.col("background_0") + F.col("background_1"))).first()[0] == 200 * 40
+    assert counts.where("before is null").agg(F.sum(F.col("background_0") + F.col("background_1"))).first()[0] == 200 * 40
     found = {r["doc_id"]: r["difference"] for r in language_model.cross_entropy_difference(table.select("doc_id", "text"), counts).collect()}
     assert max(found[k] for k in range(0, 200, 2)) < min(found[k] for k in range(1, 200, 2))
     assert found[200] == found[201] == 0
