@@ -21,6 +21,7 @@ from rinkside.operators import comparison as comparison_ops
 from rinkside.operators import distribution as dist_ops
 from rinkside.operators import elimination as elimination_ops
 from rinkside.operators import feed as feed_ops
+from rinkside.operators import forecast as forecast_ops
 from rinkside.operators import form as form_ops
 from rinkside.operators import name_repair as name_ops
 from rinkside.operators import outlook as outlook_ops
@@ -301,3 +302,8 @@ def exact_elimination_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_seasons_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five team seasons whose points grew most like those of each team's season."""
     return similar_ops.similar_seasons(team_games(spark, data_dir), team_season_metrics(spark, data_dir))
+
+
+def season_forecast_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expected final points and chance of every zone for the teams of unfinished seasons."""
+    return forecast_ops.season_forecast(team_games(spark, data_dir))
