@@ -7,13 +7,16 @@ each task sorts the suffixes of its blocks: strings that occur again stand next
 to each other. To keep the arrays short, the long piece that a group of windows
 has in common is written as a single symbol. The anchors at the edges of a
 task, whose blocks may continue in the next, are settled by fingerprints over
-all tasks, so an anchor of any number of blocks is spread over many.
+all tasks: their blocks are cut again at longer anchors, and only pieces that
+differ around one of those are compared window by window. So an anchor of any
+number of blocks is spread over many tasks.
 """
 
 from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -21,7 +24,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rinkside.llm.arrays import SpanHash
-from rinkside.llm.repeats import SEGMENT, covered, repeated_segments, repeated_windows, segments, spans_by_document, unpack
+from rinkside.llm.repeats import (
+    SEGMENT,
+    TEXT,
+    covered,
+    identified,
+    repeated_segments,
+    repeated_windows,
+    segments,
+    spans_by_document,
+    unpack,
+)
 from rinkside.llm.storage import saved, table
 from rinkside.llm.suffix_array import suffix_array
 from rinkside.llm.texts import explode_texts
@@ -29,6 +42,13 @@ from rinkside.llm.texts import explode_texts
 WINDOW_BYTES = 200
 ANCHOR_BYTES = 24
 CHUNK_BYTES = 1 << 21
+BLOCK = "doc_id bigint, part int, start bigint, anchor bigint, block binary"
+SETTLED = "doc_id bigint, part int, start bigint, n bigint, anchor bigint, whole bigint, windows array<bigint>"
+
+
+def _long_piece(width: int) -> int:
+    """Length of the piece that neighbouring windows have in common."""
+    return width * 7 // 8
 
 
 def _cut_segments(width: int):
@@ -41,13 +61,13 @@ def _block_texts(width: int):
     def fetch(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             rows = []
-            for doc_id, text, blocks in zip(frame["doc_id"], frame["text"], frame["blocks"], strict=True):
+            for doc_id, part, text, blocks in zip(frame["doc_id"], frame["part"], frame["text"], frame["blocks"], strict=True):
                 raw = np.frombuffer(text.encode(), np.uint8)
                 for at, n in zip(*unpack(blocks), strict=True):
                     piece = raw[at : at + n + width - 1]
                     found = segments(SpanHash(piece), np.array([0, len(piece)]), width, min(ANCHOR_BYTES, width))[1]
-                    rows.append((doc_id, at, found["anchor"][0], piece.tobytes()))
-            yield pd.DataFrame(rows, columns=["doc_id", "start", "anchor", "block"])
+                    rows.append((doc_id, part, at, found["anchor"][0], piece.tobytes()))
+            yield pd.DataFrame(rows, columns=["doc_id", "part", "start", "anchor", "block"])
 
     return fetch
 
@@ -56,7 +76,7 @@ def windows_again(blocks: list[bytes], width: int) -> tuple[np.ndarray, np.ndarr
     """Every window that occurs more than once in the blocks, as (block, start)."""
     raw = np.frombuffer(b"".join(blocks), np.uint8)
     offsets = np.concatenate([[0], np.cumsum([len(b) for b in blocks])])
-    common = width * 7 // 8  # length of the piece that neighbouring windows have in common
+    common = _long_piece(width)
     sequence = SpanHash(raw)
     owner, cut = segments(sequence, offsets, width, common)
     start, n = offsets[owner] + cut["start"], cut["n"]
@@ -112,28 +132,38 @@ def _settle(width: int):
     """Judge the windows of blocks that come sorted by anchor.
 
     Yields spans (start, n) that occur again. For anchors that may go on in
-    another task or are too large for one chunk, a fingerprint of each different
-    window comes on top, to be compared over all tasks.
+    another task or are too large for one chunk, each different piece of a longer
+    anchor comes on top, with the fingerprints of its windows, to be compared over
+    all tasks.
     """
 
     def shared_by_tasks(rows: pd.DataFrame) -> pd.DataFrame:
-        """What occurs again here, and one fingerprint for each different window."""
-        sizes = rows["block"].str.len().to_numpy() - width + 1
-        windows = [SpanHash(np.frombuffer(block, np.uint8)).windows(width).view(np.int64) for block in rows["block"]]
-        whole, first = np.unique(np.concatenate(windows), return_index=True)
-        row = np.searchsorted(np.cumsum(sizes), first, side="right")
-        start = rows["start"].to_numpy()[row] + first - (np.cumsum(sizes) - sizes)[row]
-        one = pd.DataFrame({"doc_id": rows["doc_id"].to_numpy()[row], "start": start, "n": 1, "whole": whole})
-        return pd.concat([spans(rows).astype({"whole": "Int64"}), one.astype({"whole": "Int64"})])
+        """What occurs again here, and one line for each different piece of a longer anchor."""
+        raw = np.frombuffer(b"".join(rows["block"]), np.uint8)
+        offsets = np.concatenate([[0], np.cumsum(rows["block"].str.len())])
+        sequence = SpanHash(raw)
+        row, cut = segments(sequence, offsets, width, _long_piece(width))
+        _, first = np.unique(cut["whole"], return_index=True)
+        row, cut = row[first], {name: values[first] for name, values in cut.items()}
+        hashes = sequence.windows(width).view(np.int64)
+        begin = offsets[row] + cut["start"]
+        pieces = rows[["doc_id", "part"]].iloc[row].reset_index(drop=True)
+        pieces["start"] = rows["start"].to_numpy()[row] + cut["start"]
+        for name in ("n", "anchor", "whole"):
+            pieces[name] = pd.array(cut[name], "Int64")
+        pieces["windows"] = [hashes[at : at + n] for at, n in zip(begin, cut["n"], strict=True)]
+        return pd.concat([spans(rows), pieces])
 
     def spans(rows: pd.DataFrame) -> pd.DataFrame:
         block, start = windows_again(rows["block"].to_list(), width)
         new = np.ones(len(block), bool)
         new[1:] = (block[1:] != block[:-1]) | (start[1:] != start[:-1] + 1)
         edge = np.flatnonzero(new)
-        found = rows.iloc[block[edge]]
-        n = np.diff(np.append(edge, len(block)))
-        return pd.DataFrame({"doc_id": found["doc_id"].to_numpy(), "start": found["start"].to_numpy() + start[edge], "n": n, "whole": None})
+        found = rows[["doc_id", "part", "start"]].iloc[block[edge]].reset_index(drop=True)
+        found["start"] += start[edge]
+        found["n"] = np.diff(np.append(edge, len(block)))
+        nothing = pd.array([None] * len(found), "Int64")
+        return found.assign(anchor=nothing, whole=nothing, windows=None)
 
     def settle(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         shared = None  # an anchor whose blocks are not all here
@@ -162,28 +192,28 @@ def _settle(width: int):
 
 
 def repeated_spans(documents: DataFrame, width: int = WINDOW_BYTES) -> DataFrame:
-    """(doc_id, spans): where the strings of ``width`` bytes begin that occur again anywhere."""
-    texts = documents.where("doc_id IS NOT NULL").select("doc_id", "text")
+    """(doc_id, part, spans): where the strings of ``width`` bytes begin that occur again anywhere."""
+    texts = identified(documents.where("doc_id IS NOT NULL"))
     blocks = saved(repeated_segments(explode_texts(texts, SEGMENT, _cut_segments(width)), earlier=False), "blocks")
     open_blocks = spans_by_document(blocks.where("open"), "blocks")
-    fetched = texts.join(open_blocks, "doc_id").mapInPandas(_block_texts(width), "doc_id bigint, start bigint, anchor bigint, block binary")
+    fetched = texts.join(open_blocks, TEXT).mapInPandas(_block_texts(width), BLOCK)
     dealt = saved(fetched, "open-blocks").repartitionByRange("anchor", "doc_id", "start").sortWithinPartitions("anchor")
-    settled = saved(dealt.mapInPandas(_settle(width), "doc_id bigint, start bigint, n bigint, whole bigint"), "settled")
-    found = blocks.where("repeated").select("doc_id", "start", "n")
-    found = found.unionByName(settled.where("whole IS NULL").select("doc_id", "start", "n"))
-    return spans_by_document(found.unionByName(repeated_windows(settled.where("whole IS NOT NULL"), earlier=False)), "spans")
+    settled = saved(dealt.mapInPandas(_settle(width), SETTLED), "settled")
+    shared = saved(repeated_segments(settled.where("whole IS NOT NULL"), earlier=False), "shared-pieces")
+    windows = shared.where("open").select(*TEXT, "start", F.posexplode("windows").alias("step", "whole"))
+    windows = windows.select(*TEXT, (F.col("start") + F.col("step")).alias("start"), "whole")
+    found = [rows.select(*TEXT, "start", "n") for rows in (blocks.where("repeated"), settled.where("whole IS NULL"), shared.where("repeated"))]
+    return spans_by_document(reduce(DataFrame.unionByName, found, repeated_windows(windows, earlier=False)), "spans")
 
 
 def remove_repeated_bytes(documents: DataFrame, width: int = WINDOW_BYTES, with_bytes: bool = True) -> DataFrame:
     """Cut every byte that lies in a string of ``width`` bytes which also starts elsewhere.
 
-    Takes (doc_id, text) with distinct ids and returns doc_id, n_bytes,
-    n_removed, n_spans (maximal removed runs), kept_sha256 and, ``with_bytes``,
+    Takes (doc_id, text) and returns doc_id, n_bytes, n_removed, n_spans (maximal removed runs), kept_sha256 and, ``with_bytes``,
     the kept bytes. Strings are judged on the input and never cross texts; the
     other place may lie in the same text and overlap. Null texts are empty.
     Rows without an id are compared with nothing and stay whole.
     """
-    texts = documents.select("doc_id", "text")
 
     def cut(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
@@ -198,7 +228,7 @@ def remove_repeated_bytes(documents: DataFrame, width: int = WINDOW_BYTES, with_
             done.insert(0, "doc_id", frame["doc_id"].to_numpy())
             yield done
 
-    return texts.join(repeated_spans(documents, width), "doc_id", "left").mapInPandas(
+    return identified(documents).join(repeated_spans(documents, width), TEXT, "left").mapInPandas(
         cut, "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept_sha256 string, kept binary"
     )
 

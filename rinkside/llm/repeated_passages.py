@@ -18,7 +18,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rinkside.llm.arrays import SpanHash, words
-from rinkside.llm.repeats import SEGMENT, covered, repeated_segments, repeated_windows, segments, spans_by_document, unpack
+from rinkside.llm.repeats import (
+    SEGMENT,
+    TEXT,
+    covered,
+    identified,
+    repeated_segments,
+    repeated_windows,
+    segments,
+    spans_by_document,
+    unpack,
+)
 from rinkside.llm.storage import saved, table
 from rinkside.llm.texts import explode_texts
 
@@ -43,23 +53,24 @@ def _boundary_windows(width: int):
 
     def expand(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            for doc_id, text, blocks in zip(frame["doc_id"], frame["text"], frame["blocks"], strict=True):
+            for doc_id, part, text, blocks in zip(frame["doc_id"], frame["part"], frame["text"], frame["blocks"], strict=True):
                 raw = np.frombuffer(text.encode(), np.uint8)
                 sequence, _ = _word_sequence(raw, np.array([0, len(raw)]))
                 start = np.concatenate([np.arange(at, at + n) for at, n in zip(*unpack(blocks), strict=True)])
-                yield pd.DataFrame({"doc_id": doc_id, "start": start, "whole": sequence.spans(start, start + width).view(np.int64)})
+                whole = sequence.spans(start, start + width).view(np.int64)
+                yield pd.DataFrame({"doc_id": doc_id, "part": part, "start": start, "whole": whole})
 
     return expand
 
 
 def duplicate_factors(documents: DataFrame, width: int = WINDOW_WORDS) -> DataFrame:
-    """(doc_id, factors): window starts (start, n) of each document that an earlier one holds."""
-    texts = documents.where("doc_id IS NOT NULL").select("doc_id", "text")
+    """(doc_id, part, factors): window starts (start, n) of each text that an earlier document holds."""
+    texts = identified(documents.where("doc_id IS NOT NULL"))
     blocks = saved(repeated_segments(explode_texts(texts, SEGMENT, _blocks(width)), earlier=True), "blocks")
     open_blocks = spans_by_document(blocks.where("open"), "blocks")
-    windows = texts.join(open_blocks, "doc_id").mapInPandas(_boundary_windows(width), "doc_id bigint, start int, whole bigint")
+    windows = texts.join(open_blocks, TEXT).mapInPandas(_boundary_windows(width), "doc_id bigint, part int, start int, whole bigint")
     ends = repeated_windows(saved(windows, "boundary-windows"), earlier=True)
-    return spans_by_document(blocks.where("repeated").select("doc_id", "start", "n").unionByName(ends), "factors")
+    return spans_by_document(blocks.where("repeated").select(*TEXT, "start", "n").unionByName(ends), "factors")
 
 
 def remove_repeated_passages(documents: DataFrame, width: int = WINDOW_WORDS, with_text: bool = True) -> DataFrame:
@@ -71,7 +82,6 @@ def remove_repeated_passages(documents: DataFrame, width: int = WINDOW_WORDS, wi
     with nothing and stay whole; rows that share an id are one document, and
     do not repeat each other.
     """
-    texts = documents.select("doc_id", "text")
 
     def cut(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
@@ -87,7 +97,7 @@ def remove_repeated_passages(documents: DataFrame, width: int = WINDOW_WORDS, wi
             done.insert(0, "doc_id", frame["doc_id"].to_numpy())
             yield done
 
-    return texts.join(duplicate_factors(documents, width), "doc_id", "left").mapInPandas(
+    return identified(documents).join(duplicate_factors(documents, width), TEXT, "left").mapInPandas(
         cut, "doc_id bigint, n_words bigint, n_removed bigint, kept_sha256 string, kept_text string"
     )
 

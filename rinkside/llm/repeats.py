@@ -22,6 +22,12 @@ from rinkside.llm.arrays import SpanHash, sliding_min
 from rinkside.llm.storage import saved
 
 SEGMENT = "start int, n int, anchor bigint, whole bigint"
+TEXT = ["doc_id", "part"]
+
+
+def identified(documents: DataFrame) -> DataFrame:
+    """(doc_id, part, text), where ``part`` tells apart different texts that share an id."""
+    return documents.select("doc_id", F.hash("text").alias("part"), "text")
 
 
 def segments(sequence: SpanHash, offsets: np.ndarray, width: int, piece: int) -> tuple[np.ndarray, dict]:
@@ -50,37 +56,39 @@ def segments(sequence: SpanHash, offsets: np.ndarray, width: int, piece: int) ->
 
 
 def repeated_segments(found: DataFrame, earlier: bool) -> DataFrame:
-    """Judge segments (doc_id, start, n, anchor, whole) by where else their text occurs.
+    """Judge segments (doc_id, start, anchor, whole and other columns) by where else their text occurs.
 
-    Returns those with a repeated anchor as (doc_id, start, n, repeated, open).
+    Returns those with a repeated anchor, with ``repeated`` and ``open`` in place of anchor and whole.
     ``repeated`` segments occur again as a whole: anywhere, or, with
     ``earlier``, in a document of a smaller id. ``open`` ones must be looked at
     window by window, as other segments share their anchor; of equal segments
     only the first document's are open.
     """
+    # both counts are stored, as Spark splits the rows of a frequent key only if its join reads them straight from a shuffle
     anchors = found.groupBy("anchor").agg(F.count("*").alias("times"), (F.min("whole") != F.max("whole")).alias("varied"))
-    again = saved(found.join(anchors.where("times > 1").drop("times"), "anchor"), "repeated-anchors")
+    anchors = saved(anchors.where("times > 1").drop("times"), "anchors")
+    again = saved(found.join(anchors, "anchor"), "repeated-anchors")
     first = again.groupBy("anchor", "whole").agg(F.count("*").alias("times"), F.min(F.struct("doc_id", "start")).alias("first"))
-    judged = again.join(first, ["anchor", "whole"])
+    judged = again.join(saved(first, "wholes"), ["anchor", "whole"])
     is_first = F.col("first.doc_id") == F.col("doc_id")
     repeated = ~is_first if earlier else F.col("times") > 1
     if not earlier:
         is_first &= F.col("first.start") == F.col("start")
-    judged = judged.select("doc_id", "start", "n", repeated.alias("repeated"), (is_first & F.col("varied")).alias("open"))
-    return judged.where("repeated OR open")
+    kept = [c for c in found.columns if c not in ("anchor", "whole")]
+    return judged.select(*kept, repeated.alias("repeated"), (is_first & F.col("varied")).alias("open")).where("repeated OR open")
 
 
 def repeated_windows(found: DataFrame, earlier: bool) -> DataFrame:
-    """The windows (doc_id, start, whole) that occur again, by the same rule."""
+    """The windows (doc_id, part, start, whole) that occur again, by the same rule."""
     first = found.groupBy("whole").agg(F.count("*").alias("times"), F.min("doc_id").alias("first"))
     judged = found.join(first.where("times > 1"), "whole")
-    return judged.where("first < doc_id" if earlier else "times > 1").select("doc_id", "start", F.lit(1).alias("n"))
+    return judged.where("first < doc_id" if earlier else "times > 1").select(*TEXT, "start", F.lit(1).alias("n"))
 
 
 def spans_by_document(found: DataFrame, name: str) -> DataFrame:
-    """(doc_id, name): the spans (start, n) of each document in one array of numbers start * 2**32 + n."""
+    """(doc_id, part, name): the spans (start, n) of each text in one array of numbers start * 2**32 + n."""
     span = F.shiftleft(F.col("start").cast("bigint"), 32) + F.col("n")
-    return found.groupBy("doc_id").agg(F.collect_list(span).alias(name))
+    return found.groupBy(*TEXT).agg(F.collect_list(span).alias(name))
 
 
 def unpack(spans: np.ndarray | None) -> tuple[np.ndarray, np.ndarray]:

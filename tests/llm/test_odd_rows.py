@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 import pytest
 
-from rinkside.llm import decontamination, mixing, near_duplicates, repeated_passages
+from rinkside.llm import decontamination, mixing, near_duplicates, repeated_bytes, repeated_passages
 from rinkside.llm.storage import saved
 
 
@@ -37,3 +39,28 @@ def test_stages_keep_columns_that_bear_their_names(spark, stored):
     assert sorted(map(tuple, decontamination.decontaminated(documents, items, stored=stored).collect())) == [rows[0], rows[1], rows[4]]
     labelled = documents.selectExpr("*", "'en' AS lang")
     assert set(map(tuple, mixing.mixed(labelled).select(*documents.columns).collect())) == set(rows)
+
+
+def test_different_texts_may_share_an_id(spark):
+    words = [" ".join(f"{name}{k}" for k in range(40)) for name in "abc"]
+    rows = [(1, words[0]), (1, "short"), (1, f"{words[1]} {words[0]} end"), (1, None), (2, words[1]), (2, words[1]), (3, f"{words[0]} {words[2]}")]
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    passages = repeated_passages.remove_repeated_passages(documents, 12).collect()
+    expected = [(1, 0, 0), (1, 1, 0), (1, 40, 0), (1, 81, 0), (2, 40, 40), (2, 40, 40), (3, 80, 40)]
+    assert sorted((r["doc_id"], r["n_words"], r["n_removed"]) for r in passages) == expected
+    found = repeated_bytes.remove_repeated_bytes(documents, 60).collect()
+    assert sorted((r["doc_id"], r["n_bytes"] - r["n_removed"]) for r in found) == [(1, 0), (1, 0), (1, 4), (1, 5), (2, 0), (2, 0), (3, len(words[2]))]  # the space before "c0" repeats too
+
+
+@pytest.mark.parametrize("chunk", [1, 1 << 21])
+def test_shared_anchor_in_many_tasks(spark, monkeypatch, chunk):
+    """Copies of one passage, each with another letter changed, are compared over tasks."""
+    monkeypatch.setattr(repeated_bytes, "CHUNK_BYTES", chunk)
+    base = " ".join(f"w{k}" for k in range(60))
+    texts = [base[:at] + "#" + base[at + 1 :] for at in range(0, len(base), 2)]
+    times = Counter(text[at : at + 60] for text in texts for at in range(len(text) - 59))
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for r in repeated_bytes.remove_repeated_bytes(documents, 60).collect():
+        text = texts[r["doc_id"]]
+        gone = {k for at in range(len(text) - 59) if times[text[at : at + 60]] > 1 for k in range(at, at + 60)}
+        assert r["n_removed"] == len(gone)
