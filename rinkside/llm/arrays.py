@@ -13,7 +13,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 16  # small, so that the arrays of numbers made from them stay in the processor's cache
 
 _U64 = np.uint64
 _BASE = 0x9E3779B97F4A7C15

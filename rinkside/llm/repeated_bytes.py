@@ -20,10 +20,11 @@ from functools import reduce
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rinkside.llm.arrays import SpanHash
+from rinkside.llm.arrays import SpanHash, text_slices
 from rinkside.llm.repeats import (
     SEGMENT,
     TEXT,
@@ -44,6 +45,7 @@ ANCHOR_BYTES = 24
 CHUNK_BYTES = 1 << 21
 BLOCK = "doc_id bigint, part int, start bigint, anchor bigint, block binary"
 SETTLED = "doc_id bigint, part int, start bigint, n bigint, anchor bigint, whole bigint, windows array<bigint>"
+COMPARED = "doc_id bigint, part int, start bigint, n bigint, whole bigint"
 
 
 def _long_piece(width: int) -> int:
@@ -55,6 +57,15 @@ def _cut_segments(width: int):
     return lambda raw, offsets: segments(SpanHash(raw), offsets, width, min(ANCHOR_BYTES, width))
 
 
+def _anchors(blocks: list[bytes], width: int) -> np.ndarray:
+    """The anchor that all windows of each block share."""
+    anchors = [np.zeros(0, np.int64)]
+    for _, raw, offsets in text_slices(pa.array(blocks, pa.large_binary())):
+        block, cut = segments(SpanHash(raw), offsets, width, min(ANCHOR_BYTES, width))
+        anchors.append(cut["anchor"][np.searchsorted(block, np.arange(len(offsets) - 1))])
+    return np.concatenate(anchors)
+
+
 def _block_texts(width: int):
     """The bytes that the open blocks of each document cover, with the anchor they share."""
 
@@ -62,16 +73,47 @@ def _block_texts(width: int):
         for frame in frames:
             rows = []
             for doc_id, part, text, blocks in zip(frame["doc_id"], frame["part"], frame["text"], frame["blocks"], strict=True):
-                raw = np.frombuffer(text.encode(), np.uint8)
-                for at, n in zip(*unpack(blocks), strict=True):
-                    piece = raw[at : at + n + width - 1]
-                    found = segments(SpanHash(piece), np.array([0, len(piece)]), width, min(ANCHOR_BYTES, width))[1]
-                    rows.append((doc_id, part, at, found["anchor"][0], piece.tobytes()))
-            yield pd.DataFrame(rows, columns=["doc_id", "part", "start", "anchor", "block"])
+                raw = text.encode()
+                rows += [(doc_id, part, at, raw[at : at + n + width - 1]) for at, n in zip(*unpack(blocks), strict=True)]
+            found = pd.DataFrame(rows, columns=["doc_id", "part", "start", "block"])
+            found.insert(3, "anchor", _anchors(found["block"].to_list(), width))
+            yield found
 
     return fetch
 
 
+def _runs(rows: pd.DataFrame, row: np.ndarray, step: np.ndarray) -> pd.DataFrame:
+    """Spans (doc_id, part, start, n) of neighbouring windows, each given by its row and its distance from the row's start."""
+    new = np.ones(len(row), bool)
+    new[1:] = (row[1:] != row[:-1]) | (step[1:] != step[:-1] + 1)
+    edge = np.flatnonzero(new)
+    found = rows[["doc_id", "part", "start"]].iloc[row[edge]].reset_index(drop=True)
+    found["start"] += step[edge]
+    return found.assign(n=np.diff(np.append(edge, len(row))))
+
+
+def _compare_windows(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Find the windows that occur again in pieces sorted by anchor.
+
+    The first and the last anchor of a frame may go on in another one, so their
+    different windows are listed as well, by fingerprint.
+    """
+    for frame in frames:
+        if frame.empty:
+            continue
+        sizes = frame["windows"].str.len().to_numpy()
+        row = np.repeat(np.arange(len(frame)), sizes)
+        step = np.arange(len(row)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+        whole, first, which, times = np.unique(np.concatenate(frame["windows"].to_list()), return_index=True, return_inverse=True, return_counts=True)
+        again = times[which] > 1
+        anchor = frame["anchor"].to_numpy()[row[first]]
+        shared = (anchor == frame["anchor"].iloc[0]) | (anchor == frame["anchor"].iloc[-1])
+        listed = frame[["doc_id", "part", "start"]].iloc[row[first[shared]]].reset_index(drop=True)
+        listed["start"] += step[first[shared]]
+        found = _runs(frame, row[again], step[again])
+        yield pd.concat([found.assign(whole=pd.array([None] * len(found), "Int64")), listed.assign(n=1, whole=pd.array(whole[shared], "Int64"))])
+
+
 def windows_again(blocks: list[bytes], width: int) -> tuple[np.ndarray, np.ndarray]:
     """Every window that occurs more than once in the blocks, as (block, start)."""
     raw = np.frombuffer(b"".join(blocks), np.uint8)
@@ -156,12 +198,7 @@ def _settle(width: int):
 
     def spans(rows: pd.DataFrame) -> pd.DataFrame:
         block, start = windows_again(rows["block"].to_list(), width)
-        new = np.ones(len(block), bool)
-        new[1:] = (block[1:] != block[:-1]) | (start[1:] != start[:-1] + 1)
-        edge = np.flatnonzero(new)
-        found = rows[["doc_id", "part", "start"]].iloc[block[edge]].reset_index(drop=True)
-        found["start"] += start[edge]
-        found["n"] = np.diff(np.append(edge, len(block)))
+        found = _runs(rows, block, start)
         nothing = pd.array([None] * len(found), "Int64")
         return found.assign(anchor=nothing, whole=nothing, windows=None)
 
@@ -194,16 +231,17 @@ def _settle(width: int):
 def repeated_spans(documents: DataFrame, width: int = WINDOW_BYTES) -> DataFrame:
     """(doc_id, part, spans): where the strings of ``width`` bytes begin that occur again anywhere."""
     texts = identified(documents.where("doc_id IS NOT NULL"))
-    blocks = saved(repeated_segments(explode_texts(texts, SEGMENT, _cut_segments(width)), earlier=False), "blocks")
+    blocks = saved(repeated_segments(explode_texts(texts, SEGMENT, _cut_segments(width)), earlier=False).drop("anchor"), "blocks")
     open_blocks = spans_by_document(blocks.where("open"), "blocks")
     fetched = texts.join(open_blocks, TEXT).mapInPandas(_block_texts(width), BLOCK)
     dealt = saved(fetched, "open-blocks").repartitionByRange("anchor", "doc_id", "start").sortWithinPartitions("anchor")
     settled = saved(dealt.mapInPandas(_settle(width), SETTLED), "settled")
     shared = saved(repeated_segments(settled.where("whole IS NOT NULL"), earlier=False), "shared-pieces")
-    windows = shared.where("open").select(*TEXT, "start", F.posexplode("windows").alias("step", "whole"))
-    windows = windows.select(*TEXT, (F.col("start") + F.col("step")).alias("start"), "whole")
-    found = [rows.select(*TEXT, "start", "n") for rows in (blocks.where("repeated"), settled.where("whole IS NULL"), shared.where("repeated"))]
-    return spans_by_document(reduce(DataFrame.unionByName, found, repeated_windows(windows, earlier=False)), "spans")
+    dealt = shared.where("open").repartitionByRange("anchor", "doc_id", "start").sortWithinPartitions("anchor")
+    compared = saved(dealt.mapInPandas(_compare_windows, COMPARED), "compared-windows")
+    known = (blocks.where("repeated"), settled.where("whole IS NULL"), shared.where("repeated"), compared.where("whole IS NULL"))
+    over_tasks = repeated_windows(compared.where("whole IS NOT NULL"), earlier=False)
+    return spans_by_document(reduce(DataFrame.unionByName, (rows.select(*TEXT, "start", "n") for rows in known), over_tasks), "spans")
 
 
 def remove_repeated_bytes(documents: DataFrame, width: int = WINDOW_BYTES, with_bytes: bool = True) -> DataFrame:

@@ -66,7 +66,7 @@ def _boundary_windows(width: int):
 def duplicate_factors(documents: DataFrame, width: int = WINDOW_WORDS) -> DataFrame:
     """(doc_id, part, factors): window starts (start, n) of each text that an earlier document holds."""
     texts = identified(documents.where("doc_id IS NOT NULL"))
-    blocks = saved(repeated_segments(explode_texts(texts, SEGMENT, _blocks(width)), earlier=True), "blocks")
+    blocks = saved(repeated_segments(explode_texts(texts, SEGMENT, _blocks(width)), earlier=True).drop("anchor"), "blocks")
     open_blocks = spans_by_document(blocks.where("open"), "blocks")
     windows = texts.join(open_blocks, TEXT).mapInPandas(_boundary_windows(width), "doc_id bigint, part int, start int, whole bigint")
     ends = repeated_windows(saved(windows, "boundary-windows"), earlier=True)

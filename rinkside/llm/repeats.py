@@ -58,7 +58,7 @@ def segments(sequence: SpanHash, offsets: np.ndarray, width: int, piece: int) ->
 def repeated_segments(found: DataFrame, earlier: bool) -> DataFrame:
     """Judge segments (doc_id, start, anchor, whole and other columns) by where else their text occurs.
 
-    Returns those with a repeated anchor, with ``repeated`` and ``open`` in place of anchor and whole.
+    Returns those with a repeated anchor, with ``repeated`` and ``open`` in place of whole.
     ``repeated`` segments occur again as a whole: anywhere, or, with
     ``earlier``, in a document of a smaller id. ``open`` ones must be looked at
     window by window, as other segments share their anchor; of equal segments
@@ -74,7 +74,7 @@ def repeated_segments(found: DataFrame, earlier: bool) -> DataFrame:
     repeated = ~is_first if earlier else F.col("times") > 1
     if not earlier:
         is_first &= F.col("first.start") == F.col("start")
-    kept = [c for c in found.columns if c not in ("anchor", "whole")]
+    kept = [c for c in found.columns if c != "whole"]
     return judged.select(*kept, repeated.alias("repeated"), (is_first & F.col("varied")).alias("open")).where("repeated OR open")
 
 

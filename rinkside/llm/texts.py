@@ -17,7 +17,7 @@ from rinkside.llm.arrays import text_slices
 def map_texts(rows: DataFrame, fields: str, function: Callable[..., dict], extra: str | None = None) -> DataFrame:
     """Replace the column ``text`` by the ``fields`` that ``function`` finds in it.
 
-    ``function(bytes, offsets)`` gets about a megabyte of whole texts at a time
+    ``function(bytes, offsets)`` gets about 64 kilobytes of whole texts at a time
     and returns one array (or list) per field. All other columns are kept; the
     texts' values of the column ``extra``, if given, are its third argument.
     """
