@@ -247,10 +247,11 @@ def repeated_spans(documents: DataFrame, width: int = WINDOW_BYTES) -> DataFrame
 def remove_repeated_bytes(documents: DataFrame, width: int = WINDOW_BYTES, with_bytes: bool = True) -> DataFrame:
     """Cut every byte that lies in a string of ``width`` bytes which also starts elsewhere.
 
-    Takes (doc_id, text) and returns doc_id, n_bytes, n_removed, n_spans (maximal removed runs), kept_sha256 and, ``with_bytes``,
-    the kept bytes. Strings are judged on the input and never cross texts; the
-    other place may lie in the same text and overlap. Null texts are empty.
-    Rows without an id are compared with nothing and stay whole.
+    Takes (doc_id, text) and returns doc_id, n_bytes, n_removed, n_spans
+    (maximal removed runs), kept_sha256 and, ``with_bytes``, the kept bytes.
+    Strings are judged on the input and never cross texts; the other place may
+    lie in the same text and overlap. Null texts are empty. Rows without an id
+    are compared with nothing and stay whole; rows that share an id are texts of their own.
     """
 
     def cut(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
