@@ -75,3 +75,17 @@ def test_schedule_conflicts_and_overdue(spark):
     assert [(c.team, c.games, c.game_ids) for c in conflicts] == [("A", 2, [1, 2])]
     overdue = schedule.overdue_games(current).collect()
     assert [(o.game_id, o.rounds_hidden) for o in overdue] == [(2, 2)]
+
+
+def test_registries_are_looked_up_without_shuffling_the_feed(spark, monkeypatch):
+    # Made-up deliveries, one of an unknown club and one of an unknown league.
+    rows = [feed_row(k, 1, "2024-09-14", "A", "B", k, 0, False) for k in range(5)]
+    rows += [feed_row(8, 1, "2024-09-14", "A", "X", 1, 0, False), feed_row(9, 1, "2024-09-14", "A", "B", 1, 0, False, league="none")]
+    made_up = feed_tables(spark, rows, teams=["A", "B"], leagues=["shl"])
+    checked = feed_ops.classify_feed(made_up.game_feed, made_up.leagues, made_up.teams)
+    plan = checked._jdf.queryExecution().executedPlan().toString()
+    assert not any("Exchange hashpartitioning" in line and "home_team" in line for line in plan.splitlines()), plan
+    monkeypatch.setattr(feed_ops, "REGISTRY_IN_TASKS", 0)
+    larger = feed_ops.classify_feed(made_up.game_feed, made_up.leagues, made_up.teams)
+    columns = ["game_id", "reject_reason"]
+    assert rows_of(checked.select(*columns)) == rows_of(larger.select(*columns))
