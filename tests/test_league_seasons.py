@@ -7,7 +7,8 @@ import random
 import pytest
 
 from rinkside.functions import seasons
-from rinkside.operators.feed import current_games
+from rinkside.operators import published
+from rinkside.operators.feed import current_games, valid_deliveries
 from rinkside.operators.team_games import team_games
 from tests.helpers import feed_row, feed_tables, rows_of
 
@@ -46,3 +47,14 @@ def test_large_league_seasons_give_the_same_rows(games, monkeypatch, limit):
     whole = seasons.season_by_season
     monkeypatch.setattr("rinkside.operators.team_games.season_by_season", lambda *args: whole(*args, one_task_rows=limit))
     assert rows_of(team_games(games)) == usual
+
+
+@pytest.mark.parametrize("limit", [0, 40])
+def test_published_tables_of_large_league_seasons(made_up, monkeypatch, limit):
+    valid = valid_deliveries(made_up.game_feed, made_up.leagues, made_up.teams).checkpoint()
+    usual = published.table_as_published(valid)
+    # by game and by league-season, both planned for the totals and again, to be reused, for the days
+    assert shuffles(usual) == 4
+    whole = seasons.season_by_season
+    monkeypatch.setattr("rinkside.operators.published.season_by_season", lambda *args, **more: whole(*args, **more, one_task_rows=limit))
+    assert rows_of(published.table_as_published(valid)) == rows_of(usual)
