@@ -10,6 +10,7 @@ from rinkside.functions import seasons
 from rinkside.operators import published
 from rinkside.operators.feed import current_games, valid_deliveries
 from rinkside.operators.team_games import team_games
+from rinkside.plans.refresh import materialized_store, stored_table
 from tests.helpers import feed_row, feed_tables, rows_of
 
 
@@ -58,3 +59,13 @@ def test_published_tables_of_large_league_seasons(made_up, monkeypatch, limit):
     whole = seasons.season_by_season
     monkeypatch.setattr("rinkside.operators.published.season_by_season", lambda *args, **more: whole(*args, **more, one_task_rows=limit))
     assert rows_of(published.table_as_published(valid)) == rows_of(usual)
+
+
+def test_only_the_tables_that_a_report_reads_are_built(spark, made_up, tmp_path):
+    for name in ("game_feed", "leagues", "teams"):
+        getattr(made_up, name).write.parquet(f"{tmp_path}/{name}.parquet")
+    assert stored_table(spark, str(tmp_path), "current_games").count() > 0
+    store = materialized_store(spark, str(tmp_path), "current_games")
+    assert store.latest_version("team_games") is None
+    assert stored_table(spark, str(tmp_path), "team_headtohead").columns == ["team", "opponent", "games", "avg_points"]
+    assert store.committed_versions("current_games") == store.committed_versions("team_games") == [1]
