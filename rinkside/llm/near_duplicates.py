@@ -37,6 +37,7 @@ BATCH = 64
 MISS = 1e-6
 CROWD = 64  # buckets with more members left after the first round are compared in blocks
 BLOCK_ROWS, BLOCK_SHINGLES = 512, 250_000
+IDS_IN_TASKS = 4_000_000  # up to so many ids are sent to every task to pick texts by, so the texts are not shuffled
 _FACTORS = mixed(np.arange(1, HASHES + 1)).astype(np.uint32) | np.uint32(1)
 _OFFSETS = mixed(np.arange(1001, HASHES + 1001)).astype(np.uint32)
 
@@ -311,10 +312,15 @@ def _may_link(percent: int, shared: Column, union: Column) -> Column:
     return F.coalesce(100 * shared >= percent * union, F.lit(True))
 
 
+def _chosen(texts: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows of ``texts`` whose doc_id is in ``ids``."""
+    ids = saved(ids.distinct(), "chosen-ids")
+    return texts.join(F.broadcast(ids) if ids.count() <= IDS_IN_TASKS else ids, "doc_id", "left_semi")
+
+
 def _sets(texts: DataFrame, ids: DataFrame, width: int) -> DataFrame:
     """(doc_id, hashes): the stored shingle sets of the documents in ``ids``."""
-    chosen = texts.join(ids.distinct(), "doc_id", "left_semi")
-    return saved(map_texts(chosen, "hashes binary", _stored_sets(width)).dropDuplicates(["doc_id"]), "shingle-sets")
+    return saved(map_texts(_chosen(texts, ids), "hashes binary", _stored_sets(width)).dropDuplicates(["doc_id"]), "shingle-sets")
 
 
 def _own_shingles(sets: DataFrame) -> DataFrame:

@@ -118,6 +118,19 @@ def test_near_duplicates(spark, no_documents, monkeypatch, crowd, block_rows):
     assert near_duplicates.near_duplicates(no_documents).count() == 0
 
 
+@pytest.mark.parametrize("ids_in_tasks, shuffled", [(100, False), (1, True)])
+def test_texts_are_picked_without_a_shuffle(spark, documents, monkeypatch, ids_in_tasks, shuffled):
+    monkeypatch.setattr(near_duplicates, "IDS_IN_TASKS", ids_in_tasks)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        chosen = near_duplicates._chosen(documents, documents.where("doc_id < 3").select("doc_id"))
+        assert ("SortMergeJoin" in chosen._jdf.queryExecution().executedPlan().toString()) == shuffled
+        assert {r["doc_id"] for r in chosen.collect()} == {r["doc_id"] for r in documents.where("doc_id < 3").collect()}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
 def test_bands_find_pairs_at_any_threshold():
     assert near_duplicates.band_shape(80) == (32, 4)
     for percent in range(5, 101):
