@@ -5,12 +5,14 @@ from __future__ import annotations
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from rinkside.functions import seasons
-from rinkside.operators import published
+from rinkside.operators import published, schedule, standings
 from rinkside.operators.feed import current_games, valid_deliveries
 from rinkside.operators.team_games import team_games
-from rinkside.plans.refresh import materialized_store, stored_table
+from rinkside.plans.refresh import ingest_feed, materialized_store, stored_table
+from rinkside.sources.store import LatestStep, TableStore, list_dirs, shared_work_dir
 from tests.helpers import feed_row, feed_tables, rows_of
 
 
@@ -61,6 +63,30 @@ def test_published_tables_of_large_league_seasons(made_up, monkeypatch, limit):
     assert rows_of(published.table_as_published(valid)) == rows_of(usual)
 
 
+@pytest.mark.parametrize("module, report, most", [
+    (standings, "standings", 2), (standings, "standings_views", 1), (standings, "standings_by_matchday", 2), (schedule, "game_results", 1),
+])
+def test_reports_shuffle_once_and_keep_no_copy(games, monkeypatch, module, report, most):
+    table = team_games(games).checkpoint()
+    build = getattr(module, report)
+    with monkeypatch.context() as patch:
+        patch.delattr(type(table), "checkpoint")
+        usual = build(table)
+    assert shuffles(usual) <= most  # one of them for totals or lists of days only
+    whole = seasons.season_by_season
+    monkeypatch.setattr(module, "season_by_season", lambda *args, **more: whole(*args, **more, one_task_rows=40))
+    assert rows_of(build(table)) == rows_of(usual)
+
+
+def test_steps_keep_only_their_latest_state(spark):
+    latest = LatestStep(spark, "steps-test")
+    state = spark.range(3)
+    for _ in range(3):
+        state = latest.keep(state.selectExpr("id + 1 as id"))
+    assert sorted(row.id for row in state.collect()) == [3, 4, 5]
+    assert len([name for name in list_dirs(spark, f"{shared_work_dir(spark)}/rinkside") if name.startswith("steps-test")]) == 1
+
+
 def test_only_the_tables_that_a_report_reads_are_built(spark, made_up, tmp_path):
     for name in ("game_feed", "leagues", "teams"):
         getattr(made_up, name).write.parquet(f"{tmp_path}/{name}.parquet")
@@ -69,3 +95,11 @@ def test_only_the_tables_that_a_report_reads_are_built(spark, made_up, tmp_path)
     assert store.latest_version("team_games") is None
     assert stored_table(spark, str(tmp_path), "team_headtohead").columns == ["team", "opponent", "games", "avg_points"]
     assert store.committed_versions("current_games") == store.committed_versions("team_games") == [1]
+
+
+def test_stored_games_of_a_league_season_lie_side_by_side(spark, made_up, tmp_path):
+    stored = ingest_feed(TableStore(spark, str(tmp_path)), made_up.game_feed, made_up.leagues, made_up.teams)
+    keys = stored.select(F.input_file_name().alias("file"), "league", "season", "home_team").collect()
+    for file in {row.file for row in keys}:
+        order = [row[1:] for row in keys if row.file == file]
+        assert order == sorted(order)
