@@ -11,7 +11,7 @@ from rinkside.functions import seasons
 from rinkside.operators import published, schedule, standings
 from rinkside.operators.feed import current_games, valid_deliveries
 from rinkside.operators.team_games import team_games
-from rinkside.plans.refresh import ingest_feed, materialized_store, stored_table
+from rinkside.plans.refresh import build_team_games, ingest_feed, materialized_store, stored_table
 from rinkside.sources.store import LatestStep, TableStore, list_dirs, shared_work_dir
 from tests.helpers import feed_row, feed_tables, rows_of
 
@@ -103,3 +103,24 @@ def test_stored_games_of_a_league_season_lie_side_by_side(spark, made_up, tmp_pa
     for file in {row.file for row in keys}:
         order = [row[1:] for row in keys if row.file == file]
         assert order == sorted(order)
+
+
+def test_tables_built_in_portions_hold_every_row(spark, made_up, games, monkeypatch, tmp_path):
+    written = []
+    write = TableStore.write
+
+    def counted(store, name, df, *args, **more):
+        def parts():
+            for part in [df] if hasattr(df, "schema") else df:
+                assert store.latest_version(name) is None  # no reader sees a table that is not whole
+                written.append(name)
+                yield part
+        return write(store, name, parts(), *args, **more)
+
+    monkeypatch.setattr("rinkside.sources.store.PORTION_ROWS", 40)
+    monkeypatch.setattr(TableStore, "write", counted)
+    store = TableStore(spark, str(tmp_path))
+    current = ingest_feed(store, made_up.game_feed, made_up.leagues, made_up.teams)
+    assert rows_of(current) == rows_of(games)
+    assert rows_of(build_team_games(store, current)) == rows_of(team_games(games))
+    assert written.count("current_games") > 1 and written.count("team_games") > 1
