@@ -124,3 +124,10 @@ def test_tables_built_in_portions_hold_every_row(spark, made_up, games, monkeypa
     assert rows_of(current) == rows_of(games)
     assert rows_of(build_team_games(store, current)) == rows_of(team_games(games))
     assert written.count("current_games") > 1 and written.count("team_games") > 1
+
+
+def test_tasks_of_large_tables_stay_small(games, monkeypatch):
+    usual = rows_of(team_games(games))
+    monkeypatch.setattr(seasons, "TASK_ROWS", 1)
+    assert rows_of(team_games(games)) == usual
+    assert team_games(games).rdd.getNumPartitions() == games.count()
