@@ -122,3 +122,16 @@ def test_matrix_refuses_two_values_for_one_cell(spark):
     twice = spark.createDataFrame([("shl", "avg_points", "A", "2023/24", 1.0)] * 2, "league string, metric string, team string, season string, value double")
     with pytest.raises(Exception, match="DUPLICATE"):
         comparison.team_season_matrix(twice).collect()
+
+
+@pytest.mark.parametrize("report", [
+    jobs.standings_views_job, jobs.latest_position_job, jobs.record_streaks_job, jobs.finish_odds_job, jobs.season_forecast_job,
+    jobs.form_change_points_job,
+])
+def test_reports_in_portions_give_the_same_rows(spark, small_dir, monkeypatch, report):
+    whole = report(spark, small_dir)
+    monkeypatch.setattr("rinkside.sources.store.PORTION_ROWS", 2000)
+    cut = report(spark, small_dir)
+    assert all("/report/" in file for file in cut.inputFiles())  # what is left to do reads only the small result
+    assert cut.schema.simpleString() == whole.schema.simpleString()
+    assert sorted(map(repr, cut.collect())) == sorted(map(repr, whole.collect()))
